@@ -26,7 +26,11 @@ def content_fingerprint(df: DataFrame, columns: list[str] | None = None) -> Data
     are hashed together with the row count. Partial aggregation means no sort,
     no shuffle of rows and no single task holding the table.
     """
-    d = row_digests(df, columns)
+    return digest_fingerprint(row_digests(df, columns))
+
+
+def digest_fingerprint(d: DataFrame) -> DataFrame:
+    """``content_fingerprint`` over a ready column ``digest`` of hex SHA-256 values."""
     lanes = [F.conv(F.substring("digest", start, length), 16, 10).cast("decimal(38,0)")
              for start, length in _LANES]
     sums = d.agg(F.count(F.lit(1)).alias("rows"),
