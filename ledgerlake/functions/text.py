@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,25 +27,33 @@ def is_blank(col: Column) -> Column:
     return strip_unicode(col) == F.lit("")
 
 
-def fold_value(value: str | None) -> str | None:
-    """Null or blank gives None; else NFKD, combining marks dropped, stripped, lower case."""
-    if value is None:
-        return None
-    if not value.strip():
-        return None
-    decomposed = unicodedata.normalize("NFKD", value)
-    kept = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return kept.strip().lower()
+def _make_folder():
+    # Built inside a factory so the function ships to Python workers by value
+    # and needs nothing beyond the standard library and pandas there.
+    import unicodedata as ud
+
+    def fold_value(value):
+        if value is None or not value.strip():
+            return None
+        decomposed = ud.normalize("NFKD", value)
+        return "".join(ch for ch in decomposed if not ud.combining(ch)).strip().lower()
+
+    def fold_series(values: pd.Series) -> pd.Series:
+        # Categories repeat heavily inside a batch: fold each distinct value once.
+        mapping = {v: fold_value(v) for v in values.dropna().unique()}
+        return values.map(mapping, na_action="ignore")
+
+    return fold_value, fold_series
 
 
-@pandas_udf(StringType())
-def _fold_series(values: pd.Series) -> pd.Series:
-    # Categories repeat heavily inside a batch: fold each distinct value once.
-    uniques = values.dropna().unique()
-    mapping = {v: fold_value(v) for v in uniques}
-    return values.map(mapping, na_action="ignore")
+fold_value, _fold_series = _make_folder()
+fold_value.__doc__ = "Null or blank gives None; else NFKD, combining marks dropped, stripped, lower."
+_FOLD_UDF = None
 
 
 def fold_text(col: Column) -> Column:
     """Accent- and case-folded text (Arrow-batched; each distinct value folded once per batch)."""
-    return _fold_series(col)
+    global _FOLD_UDF
+    if _FOLD_UDF is None:
+        _FOLD_UDF = pandas_udf(_fold_series, StringType())
+    return _FOLD_UDF(col)

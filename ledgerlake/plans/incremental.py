@@ -266,3 +266,20 @@ def recent_runs_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
     """The n most recent load runs, newest first, ties broken by run id."""
     runs = read_table(spark, tables_dir, "load_runs")
     return runs.orderBy(F.col("started_at").desc(), F.col("run_id").asc()).limit(n)
+
+
+def versioned_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the newest images of the later part of the log into the state of the earlier part.
+
+    The state covers events up to the sequence at the middle position, the
+    batch every event from the quarter position on, so the two overlap.
+    """
+    from ledgerlake.operators.stats import order_statistics
+    events = _events(spark, tables_dir)
+    n = events.count()
+    values = events.select(F.lit("seq").alias("g"), F.col("event_seq").alias("v"))
+    picks = order_statistics(values, {"seq": sorted({n // 2, n // 4})}) if n else {}
+    middle, quarter = picks[("seq", n // 2)], picks[("seq", n // 4)]
+    state = cl.latest_per_key(events.where(F.col("event_seq") <= F.lit(middle)))
+    batch = cl.latest_per_key(events.where(F.col("event_seq") >= F.lit(quarter)))
+    return cl.versioned_upsert(state, batch)
