@@ -125,3 +125,39 @@ def kth_value(df: DataFrame, column: str, k: int) -> object:
     """The k-th smallest (zero-based) non-null value of one column, exactly."""
     values = df.select(F.lit("x").alias("g"), F.col(column).alias("v"))
     return order_statistics(values, {"x": [k]})[("x", k)]
+
+
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 4_096
+
+
+def consecutive_numbers(df: DataFrame, order_col: str, start: int = 1,
+                        out: str = "position") -> DataFrame:
+    """Number rows start, start + 1, ... in ``order_col`` order (values must be unique).
+
+    The order range is cut into pieces of about ``ROWS_PER_RANGE`` rows at
+    approximate quantiles; piece sizes (one small row each) give every piece
+    its offset, and a window inside each piece numbers its rows. No task ever
+    holds more than one piece.
+    """
+    n = df.count()
+    pieces = max(1, min(MAX_RANGES, n // ROWS_PER_RANGE + 1))
+    if pieces > 1:
+        cuts = df.agg(F.percentile_approx(order_col, [i / pieces for i in range(1, pieces)],
+                                          ACCURACY).alias("c")).first()["c"]
+        cut_col = F.array(*[F.lit(c) for c in sorted(set(cuts))])
+        piece = F.size(F.filter(cut_col, lambda b: b < F.col(order_col)))
+    else:
+        piece = F.lit(0)
+    keyed = df.withColumn("_piece", piece)
+    sizes = sorted((r["_piece"], r["n"]) for r in keyed.groupBy("_piece")
+                   .agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = {}, 0
+    for p, size in sizes:
+        offsets[p] = running
+        running += size
+    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    from pyspark.sql import Window
+    inner = Window.partitionBy("_piece").orderBy(order_col)
+    return keyed.withColumn(out, (F.lit(start) + offset_map[F.col("_piece")]
+                                  + F.row_number().over(inner) - 1).cast("bigint")).drop("_piece")

@@ -152,6 +152,40 @@ class IncrementalLoader:
         return {"events_read": stats["n"], "orders_changed": changed, "cursor": new_cursor,
                 "top": top}
 
+    def apply_events(self, batch: DataFrame, tag: str) -> dict:
+        """Gate a batch of events and merge it, committing a new generation.
+
+        Used for streamed micro-batches: events are not filtered on the cursor
+        (files may arrive out of order); the strictly-newer guard makes a
+        re-delivered batch harmless, and a tag already committed is skipped.
+        """
+        self._refresh()
+        if self._gen is not None:
+            last = files.read_json_records(self.spark, f"{self._gen}/manifest")[0]
+            if last.get("tag") == tag:
+                return {"events_read": 0, "orders_changed": 0, "cursor": self._cursor}
+        require_columns(batch, cl.EVENT_COLUMNS)
+        counts = collect_counts(cl.event_log_gate(batch))
+        broken = {k: v for k, v in counts.items() if v}
+        if broken:
+            raise RunFailed(f"batch {tag} breaks rules: {broken}")
+        latest = cl.latest_per_key(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = cl.versioned_upsert(self.fact(), latest)
+        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("event_seq").alias("last")).first()
+        gen = files.new_generation(self.state_root)
+        merged.write.parquet(f"{gen}/fact_actions")
+        written = self.spark.read.parquet(f"{gen}/fact_actions")
+        written.drop("action").write.parquet(f"{gen}/fact")
+        changed = written.where(F.col("action") != "keep").count()
+        fact = self.spark.read.parquet(f"{gen}/fact")
+        cl.daily_summary(fact).write.parquet(f"{gen}/summary")
+        cursor = max(self._cursor, stats["last"] or 0)
+        files.write_json_records(self.spark, [{"cursor": cursor, "tag": tag,
+                                               "events_read": stats["n"]}], f"{gen}/manifest")
+        latest.unpersist()
+        self._gen, self._cursor = gen, cursor
+        return {"events_read": stats["n"], "orders_changed": changed, "cursor": cursor}
+
     def _export(self, gen: str) -> None:
         # Exports follow the commit; the committed generation stays valid if they fail.
         fact = self.spark.read.parquet(f"{gen}/fact")
@@ -283,3 +317,39 @@ def versioned_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = cl.latest_per_key(events.where(F.col("event_seq") <= F.lit(middle)))
     batch = cl.latest_per_key(events.where(F.col("event_seq") >= F.lit(quarter)))
     return cl.versioned_upsert(state, batch)
+
+
+def current_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue by category over the newest image of every order, no rule applied.
+
+    A reporting view of the whole change log that does not wait for a clean
+    page: the latest image per order, completed ones summed per day and category.
+    """
+    return cl.daily_summary(cl.latest_per_key(_events(spark, tables_dir)))
+
+
+def append_batch_once(spark: SparkSession, log_root: str, batch: DataFrame, batch_name: str,
+                      order_col: str = "position") -> int:
+    """Append a named batch of order images to a change log; a known name adds nothing.
+
+    Sequence numbers continue from the log's top in ``order_col`` order. The
+    log is partitioned by batch name, so the name check prunes to one folder.
+    Returns the number of events appended.
+    """
+    from ledgerlake.operators.stats import consecutive_numbers
+    images = [c for c in cl.EVENT_COLUMNS if c != "event_seq"]
+    require_columns(batch.select(*images, order_col), images + [order_col])
+    try:
+        log = spark.read.parquet(log_root)
+    except AnalysisException:
+        log = None
+    if log is not None:
+        if log.where(F.col("batch_id") == F.lit(batch_name)).limit(1).count():
+            return 0
+        top = cl.high_water_mark(log).first()["top"]
+    else:
+        top = 0
+    numbered = consecutive_numbers(batch, order_col, start=top + 1, out="event_seq")
+    rows = numbered.select(*cl.EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_name))
+    rows.write.mode("append").partitionBy("batch_id").parquet(log_root)
+    return spark.read.parquet(log_root).where(F.col("batch_id") == F.lit(batch_name)).count()
