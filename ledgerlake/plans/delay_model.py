@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -205,12 +206,17 @@ def train_classifier(matrix: DataFrame, params: FeatureParams) -> tuple[Pipeline
     """
     train = matrix.where(F.col("split") == "train")
     n = train.count()
+    if n == 0:
+        raise FitFailed("the training split is empty")
     assembler = VectorAssembler(inputCols=params.columns(), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / n,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=2000, tol=1e-12)
-    data = assembler.transform(train.withColumn("label", F.col("late").cast("double")))
+    # The optimiser makes one pass per iteration: keep the assembled rows cached.
+    data = assembler.transform(train.withColumn("label", F.col("late").cast("double"))) \
+        .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     model = lr.fit(data)
+    data.unpersist()
     return model, n
 
 
