@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -57,3 +57,40 @@ def fold_text(col: Column) -> Column:
     if _FOLD_UDF is None:
         _FOLD_UDF = pandas_udf(_fold_series, StringType())
     return _FOLD_UDF(col)
+
+
+MAX_FOLD_VALUES = 100_000
+
+
+def fold_mapping(values: Column, source: DataFrame) -> DataFrame:
+    """Distinct values of a column and their folded form, as a DataFrame (raw, folded).
+
+    Category columns repeat a handful of spellings across billions of rows:
+    folding each distinct spelling once keeps Python off the per-row path.
+    """
+    distinct = source.select(values.alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    return distinct.withColumn("folded", fold_text(F.col("raw")))
+
+
+def with_folded(df: DataFrame, columns: dict, source: DataFrame | None = None) -> DataFrame:
+    """Add folded copies of text columns: ``{source column: output column}``.
+
+    The distinct spellings (read from ``source``, default ``df``) are folded
+    once and stored in the checkpoint folder; the lookup is broadcast when it
+    holds at most ``MAX_FOLD_VALUES`` spellings and joined by shuffle otherwise.
+    """
+    source = source if source is not None else df
+    union = None
+    for col_name in columns:
+        part = source.select(F.col(col_name).alias("_v"))
+        union = part if union is None else union.unionByName(part)
+    mapping = fold_mapping(F.col("_v"), union)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        mapping = mapping.checkpoint()
+        if mapping.count() <= MAX_FOLD_VALUES:
+            mapping = F.broadcast(mapping)
+    out = df
+    for src, dst in columns.items():
+        m = mapping.select(F.col("raw").alias(f"_raw_{dst}"), F.col("folded").alias(dst))
+        out = out.join(m, out[src] == m[f"_raw_{dst}"], "left").drop(f"_raw_{dst}")
+    return out

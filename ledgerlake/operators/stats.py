@@ -31,7 +31,7 @@ def _inside(lo, hi):
 
 
 def order_statistics(values: DataFrame, wanted: dict, *, max_collect: int = MAX_COLLECT,
-                     accuracy: int = ACCURACY) -> dict:
+                     accuracy: int = ACCURACY, sizes: dict | None = None) -> dict:
     """Exact k-th smallest non-null values.
 
     ``values`` has columns ``g`` (group) and ``v`` (a numeric value); ``wanted``
@@ -39,7 +39,9 @@ def order_statistics(values: DataFrame, wanted: dict, *, max_collect: int = MAX_
     Raises ``ValueError`` if a rank is outside the group's non-null values.
     """
     base = values.where(F.col("v").isNotNull() & ~F.isnan(F.col("v").cast("double")))
-    sizes = {r["g"]: r["n"] for r in base.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if sizes is None:
+        sizes = {r["g"]: r["n"] for r in
+                 base.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
     # bracket state per (g, k): [lo, hi, below, inside]
     state = {}
     for g, ranks in wanted.items():
@@ -55,11 +57,17 @@ def order_statistics(values: DataFrame, wanted: dict, *, max_collect: int = MAX_
             cond = F.lit(False)
             for (g, _), (lo, hi, _, _) in small.items():
                 cond = cond | ((F.col("g") == F.lit(g)) & _inside(lo, hi))
-            rows = base.where(cond).select("g", "v").collect()
+            # At most max_collect rows per bracket reach the driver, through Arrow.
+            rows = base.where(cond).select("g", "v").toPandas()
             for (g, k), (lo, hi, below, _) in small.items():
-                vals = sorted(r["v"] for r in rows if r["g"] == g
-                              and (lo is None or r["v"] >= lo) and (hi is None or r["v"] <= hi))
-                result[(g, k)] = vals[k - below]
+                v = rows.loc[rows["g"] == g, "v"]
+                if lo is not None:
+                    v = v[v >= lo]
+                if hi is not None:
+                    v = v[v <= hi]
+                ordered = v.sort_values(kind="stable").to_numpy()
+                value = ordered[k - below]
+                result[(g, k)] = value.item() if hasattr(value, "item") else value
                 del state[(g, k)]
         if not state:
             break
@@ -96,14 +104,18 @@ def order_statistics(values: DataFrame, wanted: dict, *, max_collect: int = MAX_
     return result
 
 
-def interpolated_quantiles(values: DataFrame, probs: dict) -> dict:
+def interpolated_quantiles(values: DataFrame, probs: dict, counts: dict | None = None,
+                           extra_ranks: dict | None = None) -> tuple[dict, dict]:
     """Linearly interpolated quantiles at position q (m - 1), m = non-null count per group.
 
-    ``probs`` maps a group to a list of q in [0, 1]. Returns ``{(g, q): value}``.
+    ``probs`` maps a group to a list of q in [0, 1]; ``extra_ranks`` asks for
+    further exact order statistics in the same passes. Returns
+    ``({(g, q): value}, {(g, k): order statistic})``.
     """
-    counts = {r["g"]: r["n"] for r in values.where(F.col("v").isNotNull())
-              .groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ranks, plan = {}, {}
+    if counts is None:
+        counts = {r["g"]: r["n"] for r in values.where(F.col("v").isNotNull())
+                  .groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranks, plan = {g: set(r) for g, r in (extra_ranks or {}).items()}, {}
     for g, qs in probs.items():
         m = counts.get(g, 0)
         if m == 0:
@@ -113,12 +125,12 @@ def interpolated_quantiles(values: DataFrame, probs: dict) -> dict:
             lo, hi = math.floor(pos), math.ceil(pos)
             plan[(g, q)] = (lo, hi, pos - lo)
             ranks.setdefault(g, set()).update({lo, hi})
-    stats = order_statistics(values, {g: sorted(r) for g, r in ranks.items()})
+    stats = order_statistics(values, {g: sorted(r) for g, r in ranks.items()}, sizes=counts)
     out = {}
     for (g, q), (lo, hi, t) in plan.items():
         a, b = stats[(g, lo)], stats[(g, hi)]
         out[(g, q)] = float(a) if lo == hi else float(a + (b - a) * t)
-    return out
+    return out, stats
 
 
 def kth_value(df: DataFrame, column: str, k: int) -> object:

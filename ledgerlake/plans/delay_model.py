@@ -21,7 +21,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.stats import interpolated_quantiles, order_statistics
+from ledgerlake.operators.stats import interpolated_quantiles
 from ledgerlake.plans.delivery import CATEGORICAL, FEATURES
 
 LOWER_Q, UPPER_Q = 0.01, 0.99
@@ -70,38 +70,37 @@ def _clip(x: float, lo: float, hi: float) -> float:
     return min(max(x, lo), hi)
 
 
-def fit_bounds(train: DataFrame) -> dict:
-    """Exact 1% and 99% quantiles of each feature over the training rows."""
-    values = _long_values(train)
-    try:
-        q = interpolated_quantiles(values, {f: [LOWER_Q, UPPER_Q] for f in FEATURES})
-    except ValueError as exc:
-        raise FitFailed(str(exc)) from exc
-    return {f: [q[(f, LOWER_Q)], q[(f, UPPER_Q)]] for f in FEATURES}
-
+def fit_numeric(train: DataFrame) -> tuple[dict, dict, dict]:
+    """Bounds, clipped medians and gap flags of every feature, in three Spark passes.
 
-def fit_medians(train: DataFrame, bounds: dict) -> tuple[dict, dict]:
-    """Median of the clipped training values and whether training had gaps, per feature.
-
-    Clipping is monotone, so the clipped median comes from the raw middle order
-    statistics clipped afterwards; no clipped copy of the data is needed.
+    One aggregate counts values and gaps; one exact order-statistics run
+    (sharing its passes across features) gives the 1% and 99% quantiles and
+    the middle values. Clipping is monotone, so the clipped median is the raw
+    middle order statistic clipped afterwards.
     """
     counts = train.agg(*[F.count(F.col(f)).alias(f"n_{f}") for f in FEATURES],
                        F.count(F.lit(1)).alias("rows")).first()
-    wanted = {}
-    for f in FEATURES:
-        m = counts[f"n_{f}"]
+    sizes = {f: counts[f"n_{f}"] for f in FEATURES}
+    for f, m in sizes.items():
         if m == 0:
             raise FitFailed(f"feature {f} has no non-null training value")
-        wanted[f] = sorted({(m - 1) // 2, m // 2})
-    stats = order_statistics(_long_values(train), wanted)
+    middle = {f: sorted({(m - 1) // 2, m // 2}) for f, m in sizes.items()}
+    probs = {f: [LOWER_Q, UPPER_Q] for f in FEATURES}
+    q, stats = interpolated_quantiles(_long_values(train), probs, counts=sizes,
+                                      extra_ranks=middle)
+    bounds = {f: [q[(f, LOWER_Q)], q[(f, UPPER_Q)]] for f in FEATURES}
     medians, gaps = {}, {}
     for f in FEATURES:
         lo, hi = bounds[f]
-        mids = [_clip(float(stats[(f, k)]), lo, hi) for k in wanted[f]]
+        mids = [_clip(float(stats[(f, k)]), lo, hi) for k in middle[f]]
         medians[f] = sum(mids) / len(mids)
-        gaps[f] = counts[f"n_{f}"] < counts["rows"]
-    return medians, gaps
+        gaps[f] = sizes[f] < counts["rows"]
+    return bounds, medians, gaps
+
+
+def fit_bounds(train: DataFrame) -> dict:
+    """Exact 1% and 99% quantiles of each feature over the training rows."""
+    return fit_numeric(train)[0]
 
 
 def fit_categories(train: DataFrame) -> dict:
@@ -143,8 +142,7 @@ def fit_standardization(train: DataFrame, params: FeatureParams) -> tuple[dict,
 def fit_features(train: DataFrame) -> FeatureParams:
     """Fit every transformation parameter on the training rows."""
     params = FeatureParams()
-    params.bounds = fit_bounds(train)
-    params.medians, params.gaps = fit_medians(train, params.bounds)
+    params.bounds, params.medians, params.gaps = fit_numeric(train)
     params.categories = fit_categories(train)
     params.centre, params.scale = fit_standardization(train, params)
     return params

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import coerce_date, coerce_number, is_finite, \
     is_numeric_text, weekday_monday0
-from ledgerlake.functions.text import fold_text
+from ledgerlake.functions.text import with_folded
 from ledgerlake.operators.rules import Rule, reasons
 
 RAW_COLUMNS = ["order_id", "order_date", "order_value", "quantity", "distance_km", "channel",
@@ -35,13 +35,12 @@ class SplitGuardFailed(ValueError):
     """Too few days, an empty split or a single label class in train."""
 
 
-def _coerced(df: DataFrame) -> DataFrame:
+def _coerced(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add typed companions of the text columns (numbers, date, folded categories)."""
     cols = {f"_{short}": coerce_number(F.col(name)) for short, name in NUMERIC_FIELDS}
     cols["_date"] = coerce_date(F.col("order_date"))
-    cols["_channel"] = fold_text(F.col("channel"))
-    cols["_region"] = fold_text(F.col("region"))
-    return df.withColumns(cols)
+    typed = df.withColumns(cols)
+    return with_folded(typed, {"channel": "_channel", "region": "_region"}, source)
 
 
 def conflicting_ids(deduped: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def tag_rows(raw: DataFrame) -> DataFrame:
                                                 F.lit(True).alias("_conflict"))
     flagged = deduped.join(conflicts, deduped["order_id"].eqNullSafe(conflicts["_cid"]), "left") \
         .drop("_cid").withColumn("_conflict", F.coalesce(F.col("_conflict"), F.lit(False)))
-    coerced = _coerced(flagged)
+    coerced = _coerced(flagged, source=raw)
     return coerced.withColumn("reasons", reasons(delivery_rules()))
 
 
@@ -202,8 +201,10 @@ def coerce_new_orders(new: DataFrame) -> DataFrame:
     def num(name):
         v = coerce_number(F.col(name))
         return F.when(is_finite(v), v)
-    return new.select(
+    typed = new.select(
         "order_id", coerce_date(F.col("order_date")).alias("order_date"),
         num("order_value").alias("order_value"), num("quantity").alias("quantity"),
-        num("distance_km").alias("distance_km"), fold_text(F.col("channel")).alias("channel"),
-        fold_text(F.col("region")).alias("region"))
+        num("distance_km").alias("distance_km"), F.col("channel").alias("_raw_channel"),
+        F.col("region").alias("_raw_region"))
+    folded = with_folded(typed, {"_raw_channel": "channel", "_raw_region": "region"})
+    return folded.drop("_raw_channel", "_raw_region")

@@ -21,6 +21,7 @@ from ledgerlake.functions.crypto import canonical_json_text
 from ledgerlake.operators.stats import ACCURACY
 from ledgerlake.plans import delay_model as dm
 from ledgerlake.plans import delivery as dv
+from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_table, require_columns
 
@@ -257,13 +258,15 @@ class _Prepared:
     """Clean rows, split and derived features of one raw table, kept for reuse."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        clean = _clean(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        # Reliable checkpoints in the shared checkpoint folder: later passes read
+        # the stored rows instead of re-cleaning, and a lost executor loses nothing.
+        ensure_checkpoint_dir(spark)
+        clean = _clean(spark, tables_dir).checkpoint()
         self.clean = clean
         self.split = dv.temporal_split(clean)
         self.derived = dv.derive_features(clean).join(
-            self.split.select("order_id", "split", "late"), "order_id")
-        self.train = self.derived.where(F.col("split") == "train") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            self.split.select("order_id", "split", "late"), "order_id").checkpoint()
+        self.train = self.derived.where(F.col("split") == "train")
         self._params = None
 
     @property
@@ -278,7 +281,7 @@ class _Prepared:
 
     def scores(self) -> DataFrame:
         from pyspark.ml.feature import VectorAssembler
-        matrix = self.matrix().persist(StorageLevel.MEMORY_AND_DISK)
+        matrix = self.matrix().checkpoint()
         model, _ = dm.train_classifier(matrix, self.params)
         prior = matrix.where(F.col("split") == "train").agg(F.avg("late")).first()[0]
         held = matrix.where(F.col("split").isin("validation", "test"))
@@ -325,7 +328,8 @@ def temporal_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    clean = _clean(spark, tables_dir).checkpoint()
     return dv.split_profile(dv.temporal_split(clean), dv.temporal_cutoffs(clean))
 
 
@@ -402,7 +406,7 @@ def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = _Prepared(spark, tables_dir).scores().persist(StorageLevel.MEMORY_AND_DISK)
+    scores = _Prepared(spark, tables_dir).scores().checkpoint()
     return dm.evaluation_table(scores)
 
 

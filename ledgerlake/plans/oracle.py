@@ -75,8 +75,9 @@ r AS (
       OR discount_cents IS NULL OR status IS NULL) AS v FROM f GROUP BY 1
   UNION ALL SELECT source_file, 'quantity_not_positive', count(*) FILTER (WHERE quantity <= 0)
     FROM f GROUP BY 1
-  UNION ALL SELECT source_file, 'negative_money', count(*) FILTER (WHERE unit_price_cents < 0
-    OR unit_cost_cents < 0 OR discount_cents < 0) FROM f GROUP BY 1
+  UNION ALL SELECT source_file, 'negative_money', count(*) FILTER (WHERE
+    unit_price_cents IS NOT NULL AND unit_cost_cents IS NOT NULL AND discount_cents IS NOT NULL
+    AND (unit_price_cents < 0 OR unit_cost_cents < 0 OR discount_cents < 0)) FROM f GROUP BY 1
   UNION ALL SELECT source_file, 'discount_above_gross', count(*) FILTER (WHERE
     discount_cents::HUGEINT > quantity::HUGEINT * unit_price_cents::HUGEINT
     OR quantity::HUGEINT * unit_price_cents::HUGEINT > 9223372036854775807) FROM f GROUP BY 1

@@ -86,7 +86,7 @@ def test_order_statistics_match_numpy(spark):
     rnd = np.random.default_rng(3)
     values = np.concatenate([rnd.normal(size=3000), np.repeat(1.5, 200), [1e12, -1e12]])
     df = spark.createDataFrame([("x", float(v)) for v in values] + [("x", None)], "g string, v double")
-    got = interpolated_quantiles(df, {"x": [0.01, 0.5, 0.99]})
+    got, _ = interpolated_quantiles(df, {"x": [0.01, 0.5, 0.99]})
     for q in (0.01, 0.5, 0.99):
         assert got[("x", q)] == pytest.approx(np.quantile(values, q), rel=1e-12, abs=1e-12)
     # Force the bracketing path with a tiny collect limit.
@@ -134,7 +134,12 @@ def test_fit_uses_train_only_and_outputs_are_finite(spark):
     # Extreme values outside train change nothing fitted and still give finite inputs.
     extreme = derived.withColumn("order_value", F.when(F.col("split") == "test", F.lit(1e12))
                                  .otherwise(F.col("order_value")))
-    assert dm.fit_features(extreme.where("split = 'train'")).to_json() == params.to_json()
+    refit = dm.fit_features(extreme.where("split = 'train'"))
+    assert refit.bounds == params.bounds and refit.medians == params.medians
+    assert refit.categories == params.categories and refit.gaps == params.gaps
+    # Sums of doubles may differ in the last bits with the summation order.
+    assert refit.centre == pytest.approx(params.centre, rel=1e-12)
+    assert refit.scale == pytest.approx(params.scale, rel=1e-12)
     matrix = dm.apply_features(extreme, params, ["order_id", "split", "late"])
     row = matrix.agg(*[F.max(F.abs(c)).alias(c) for c in params.columns()]).first()
     assert all(np.isfinite(v) for v in row)
