@@ -90,8 +90,9 @@ def event_log_gate(events: DataFrame) -> DataFrame:
     counts = violation_counts(events, event_rules(), extra={"repeated_seq": repeated})
     order = {code: i for i, code in enumerate(EVENT_RULE_ORDER)}
     pos = F.create_map(*[x for code, i in order.items() for x in (F.lit(code), F.lit(i))])
+    # One row per rule: sort inside a single partition, no range-partitioning pass.
     return counts.select("rule", "violations", pos[F.col("rule")].alias("_o")) \
-        .orderBy("_o").drop("_o")
+        .coalesce(1).sortWithinPartitions("_o").drop("_o")
 
 
 def to_fact_rows(images: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def ordered_rule_counts(counts: DataFrame, order: list[str]) -> DataFrame:
     pos = {code: i for i, code in enumerate(order)}
     position = F.create_map(*[x for code, i in pos.items() for x in (F.lit(code), F.lit(i))])
     return counts.select("rule", "violations").withColumn("_pos", position[F.col("rule")]) \
-        .orderBy("_pos").drop("_pos")
+        .coalesce(1).sortWithinPartitions("_pos").drop("_pos")
 
 
 def violation_counts_by(df: DataFrame, by: list[str], rules: list[Rule]) -> DataFrame:

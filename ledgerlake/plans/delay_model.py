@@ -209,7 +209,7 @@ def train_classifier(matrix: DataFrame, params: FeatureParams) -> tuple[Pipeline
     assembler = VectorAssembler(inputCols=params.columns(), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / n,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=2000, tol=1e-12)
+                            maxIter=2000, tol=1e-11)
     # The optimiser makes one pass per iteration: keep the assembled rows cached.
     data = assembler.transform(train.withColumn("label", F.col("late").cast("double"))) \
         .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)

@@ -312,7 +312,7 @@ def versioned_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir)
     n = events.count()
     values = events.select(F.lit("seq").alias("g"), F.col("event_seq").alias("v"))
-    picks = order_statistics(values, {"seq": sorted({n // 2, n // 4})}) if n else {}
+    picks = order_statistics(values, {"seq": sorted({n // 2, n // 4})}, sizes={"seq": n})
     middle, quarter = picks[("seq", n // 2)], picks[("seq", n // 4)]
     state = cl.latest_per_key(events.where(F.col("event_seq") <= F.lit(middle)))
     batch = cl.latest_per_key(events.where(F.col("event_seq") >= F.lit(quarter)))

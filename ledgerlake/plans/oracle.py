@@ -167,6 +167,79 @@ WHERE a.order_id IS NULL OR b.order_id IS NULL
    OR a.cost_cents IS DISTINCT FROM b.cost_cents OR a.profit_cents IS DISTINCT FROM b.profit_cents
 """
 
+EVENT_LOG_GATE_SQL = f"""
+WITH e AS (SELECT *, count(*) OVER (PARTITION BY event_seq) AS copies FROM order_events),
+c AS (SELECT
+  count(*) FILTER (WHERE event_seq IS NULL OR order_id IS NULL OR sale_date IS NULL
+    OR category IS NULL OR quantity IS NULL OR unit_price_cents IS NULL
+    OR unit_cost_cents IS NULL OR discount_cents IS NULL OR status IS NULL
+    OR changed_at IS NULL) AS missing_value,
+  count(*) FILTER (WHERE copies > 1) AS repeated_seq,
+  count(*) FILTER (WHERE greatest(abs(event_seq), abs(order_id), abs(quantity),
+    abs(unit_price_cents), abs(unit_cost_cents), abs(discount_cents)) > 1000000000)
+    AS integer_above_limit,
+  count(*) FILTER (WHERE event_seq <= 0 OR order_id <= 0 OR quantity <= 0) AS not_positive,
+  count(*) FILTER (WHERE unit_price_cents < 0 OR unit_cost_cents < 0 OR discount_cents < 0)
+    AS negative_money,
+  count(*) FILTER (WHERE discount_cents::HUGEINT > quantity::HUGEINT * unit_price_cents::HUGEINT
+    OR quantity::HUGEINT * unit_price_cents::HUGEINT > 9223372036854775807)
+    AS discount_above_gross,
+  count(*) FILTER (WHERE quantity::HUGEINT * unit_price_cents::HUGEINT > 1000000000000)
+    AS gross_above_limit,
+  count(*) FILTER (WHERE quantity::HUGEINT * unit_cost_cents::HUGEINT > 1000000000000)
+    AS cost_above_limit,
+  count(*) FILTER (WHERE status NOT IN ('completed', 'pending', 'cancelled'))
+    AS status_outside_domain,
+  count(*) FILTER (WHERE regexp_replace(category, '^{WS}+|{WS}+$', '', 'g') = '')
+    AS blank_category,
+  count(*) FILTER (WHERE sale_date IS NOT NULL AND (NOT regexp_full_match(sale_date,
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR try_strptime(sale_date, '%Y-%m-%d') IS NULL))
+    AS invalid_sale_date,
+  count(*) FILTER (WHERE changed_at IS NOT NULL AND NOT regexp_full_match(changed_at,
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+    OR changed_at IS NOT NULL AND try_cast(changed_at AS TIMESTAMPTZ) IS NULL)
+    AS timestamp_without_zone
+  FROM e)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM c
+UNPIVOT (violations FOR rule IN (missing_value, repeated_seq, integer_above_limit, not_positive,
+  negative_money, discount_above_gross, gross_above_limit, cost_above_limit,
+  status_outside_domain, blank_category, invalid_sale_date, timestamp_without_zone))
+"""
+
+GOVERNANCE_GATE_SQL = f"""
+WITH s AS (SELECT *, count(*) OVER (PARTITION BY order_id) AS copies FROM customer_orders),
+c AS (SELECT
+  count(*) FILTER (WHERE order_id IS NULL OR sale_date IS NULL OR customer IS NULL
+    OR contact IS NULL OR category IS NULL OR quantity IS NULL OR unit_price_cents IS NULL
+    OR unit_cost_cents IS NULL OR discount_cents IS NULL OR status IS NULL) AS missing_value,
+  count(*) FILTER (WHERE copies > 1) AS repeated_order_id,
+  count(*) FILTER (WHERE order_id <= 0) AS id_not_positive,
+  count(*) FILTER (WHERE quantity NOT BETWEEN 1 AND 100000) AS quantity_out_of_range,
+  count(*) FILTER (WHERE unit_price_cents IS NOT NULL AND unit_cost_cents IS NOT NULL
+    AND discount_cents IS NOT NULL AND (unit_price_cents NOT BETWEEN 0 AND 1000000000
+    OR unit_cost_cents NOT BETWEEN 0 AND 1000000000
+    OR discount_cents NOT BETWEEN 0 AND 1000000000)) AS money_out_of_range,
+  count(*) FILTER (WHERE discount_cents::HUGEINT > quantity::HUGEINT * unit_price_cents::HUGEINT
+    OR quantity::HUGEINT * unit_price_cents::HUGEINT > 9223372036854775807)
+    AS discount_above_gross,
+  count(*) FILTER (WHERE sale_date IS NOT NULL AND (NOT regexp_full_match(sale_date,
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR try_strptime(sale_date, '%Y-%m-%d') IS NULL))
+    AS invalid_sale_date,
+  count(*) FILTER (WHERE status NOT IN ('completed', 'pending', 'cancelled'))
+    AS status_outside_domain,
+  count(*) FILTER (WHERE regexp_replace(category, '^{WS}+|{WS}+$', '', 'g') = '')
+    AS blank_category,
+  count(*) FILTER (WHERE NOT regexp_full_match(customer, 'ENTITY_[0-9]{{3,}}'))
+    AS customer_pattern,
+  count(*) FILTER (WHERE NOT regexp_full_match(contact, 'contact_[0-9]{{3,}}@example[.]invalid'))
+    AS contact_pattern
+  FROM s)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM c
+UNPIVOT (violations FOR rule IN (missing_value, repeated_order_id, id_not_positive,
+  quantity_out_of_range, money_out_of_range, discount_above_gross, invalid_sale_date,
+  status_outside_domain, blank_category, customer_pattern, contact_pattern))
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to SQL, for every job whose result plain SQL states exactly."""
@@ -187,4 +260,6 @@ def oracle_queries() -> dict[str, str]:
         "delivery_conflicting_ids": CONFLICTING_IDS_SQL,
         "key_sets": KEY_SETS_SQL,
         "version_diff": VERSION_DIFF_SQL,
+        "event_log_gate": EVENT_LOG_GATE_SQL,
+        "governance_gate": GOVERNANCE_GATE_SQL,
     }

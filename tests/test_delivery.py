@@ -146,3 +146,27 @@ def test_fit_uses_train_only_and_outputs_are_finite(spark):
     assert params.categories["channel"] == ["app", "store", "web"]
     model, n = dm.train_classifier(matrix, params)
     assert n == 685 and model.coefficients.size == len(params.columns())
+
+
+def test_logistic_regression_matches_newton_solution(spark):
+    clean = dv.clean_rows(dv.tag_rows(spark.createDataFrame(raw_rows(), COLS)))
+    split = dv.temporal_split(clean)
+    derived = dv.derive_features(clean).join(split.select("order_id", "split", "late"),
+                                             "order_id")
+    params = dm.fit_features(derived.where("split = 'train'"))
+    matrix = dm.apply_features(derived, params, ["order_id", "split", "late"])
+    model, _ = dm.train_classifier(matrix, params)
+    train = matrix.where("split = 'train'").toPandas()
+    x = np.column_stack([train[params.columns()].to_numpy(), np.ones(len(train))])
+    y = train["late"].to_numpy(dtype=float)
+    # Newton's method on 1/2 |w|^2 + sum of log-losses (intercept unpenalised).
+    beta = np.zeros(x.shape[1])
+    penalty = np.ones(x.shape[1])
+    penalty[-1] = 0.0
+    for _ in range(50):
+        p = 1.0 / (1.0 + np.exp(-x @ beta))
+        grad = x.T @ (p - y) + penalty * beta
+        hess = x.T @ (x * (p * (1 - p))[:, None]) + np.diag(penalty)
+        beta -= np.linalg.solve(hess, grad)
+    got = np.append(model.coefficients.toArray(), model.intercept)
+    assert np.allclose(got, beta, rtol=1e-4, atol=1e-6)
