@@ -42,6 +42,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST").schema(schema).csv(path)
 
 
+def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read UTF-8 CSV files with a header as ``schema``; values are not trimmed.
+
+    With ``enforceSchema`` off, Spark compares every file's header with the
+    schema's column names as the file is read, and FAILFAST turns a differing
+    column list (or a malformed line) into a failed job instead of nulls.
+    """
+    return read_csv(spark, path, schema)
+
+
 def _check_finite(record: dict) -> None:
     for key, value in record.items():
         if isinstance(value, float) and not math.isfinite(value):
