@@ -428,3 +428,8 @@ def batch_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verify_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job, _ = _ran_job(spark, tables_dir)
     return spark.createDataFrame(job.lineage(), "stage string, status string, detail string")
+
+
+def fitted_parameters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parameter learned from the training split, as (feature, parameter, value)."""
+    return dm.fitted_parameters(_Prepared(spark, tables_dir).params, spark)
