@@ -230,11 +230,14 @@ class GovernedStore:
             stored = self.spark.read.parquet(f"{vdir}/published")
             figures = stored.agg(F.count(F.lit(1)).alias("rows"),
                                  *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
-                                   ("revenue_cents", "cost_cents", "profit_cents")]).first()
+                                   ("revenue_cents", "cost_cents", "profit_cents")]) \
+                .crossJoin(content_fingerprint(stored).select("fingerprint")).first()
             raw_fp = content_fingerprint(extract).first()
-            pub_fp = content_fingerprint(stored).first()
+            pub_fp = figures
             body = {"version": version, "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-                    "parameters": details, "figures": figures.asDict(),
+                    "parameters": details,
+                    "figures": {k: figures[k] for k in ("rows", "revenue_cents", "cost_cents",
+                                                        "profit_cents")},
                     "published_fingerprint": pub_fp["fingerprint"],
                     "raw_fingerprint": raw_fp["fingerprint"], "raw_rows": raw_fp["rows"],
                     "files": self._file_list(vdir)}
@@ -255,12 +258,13 @@ class GovernedStore:
         return version
 
     def _file_list(self, vdir: str) -> list[dict]:
-        out = []
-        for part in ("published", "raw", "meta"):
-            for r in files.file_hashes(self.spark, f"{vdir}/{part}").collect():
-                out.append({"file": f"{part}/{r['file']}", "bytes": r["bytes"],
-                            "sha256": r["sha256"]})
-        return sorted(out, key=lambda x: x["file"])
+        """Hashes of the version's data, raw copy and metadata files (one row per file)."""
+        try:
+            rows = files.file_hashes(self.spark, vdir, ["published", "raw", "meta"]).collect()
+        except AnalysisException:  # a whole part folder is gone
+            return []
+        return sorted(({"file": r["file"], "bytes": r["bytes"], "sha256": r["sha256"]}
+                       for r in rows), key=lambda x: x["file"])
 
     # -- verify and read ----------------------------------------------------
     def verify(self, version: str) -> list[tuple[str, bool, str]]:

@@ -82,14 +82,16 @@ def read_json_records(spark: SparkSession, path: str) -> list[dict]:
     return [json.loads(r["value"]) for r in spark.read.text(path).collect()]
 
 
-def file_hashes(spark: SparkSession, path: str) -> DataFrame:
-    """(file, bytes, sha256) of every data file below ``path``.
+def file_hashes(spark: SparkSession, path: str, parts: list[str] | None = None) -> DataFrame:
+    """(file, bytes, sha256) of every data file below ``path`` (or its ``parts``), in one job.
 
-    Hidden and empty files are skipped, like Spark's own readers; files are
-    bounded in size by the writers (``maxRecordsPerFile``).
+    File names are relative to ``path``. Hidden and empty files are skipped,
+    like Spark's own readers; files are bounded in size by the writers
+    (``maxRecordsPerFile``).
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     base = path.rstrip("/")
+    targets = [f"{base}/{p}" for p in parts] if parts else base
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(targets)
     return files.select(
         F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1]) + "/?", "")
         .alias("file"),
