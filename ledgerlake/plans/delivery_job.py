@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.crypto import canonical_json_text
+from ledgerlake.operators.fingerprint import content_fingerprint
 from ledgerlake.operators.stats import ACCURACY
 from ledgerlake.plans import delay_model as dm
 from ledgerlake.plans import delivery as dv
@@ -48,7 +49,9 @@ def snapshot_ingest(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     if got != expected:
         raise RuntimeError(f"snapshot wrote {got} rows, read {expected}")
     hashes = [r.asDict() for r in files.file_hashes(spark, f"{gen}/raw").collect()]
-    files.write_json_records(spark, [{"rows": got, "files": hashes}], f"{gen}/manifest")
+    content = content_fingerprint(written).first()["fingerprint"]
+    files.write_json_records(spark, [{"rows": got, "content_hash": content, "files": hashes}],
+                             f"{gen}/manifest")
     return spark.read.parquet(f"{gen}/raw")
 
 
