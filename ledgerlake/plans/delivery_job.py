@@ -22,7 +22,7 @@ from ledgerlake.operators.fingerprint import content_fingerprint
 from ledgerlake.operators.stats import ACCURACY
 from ledgerlake.plans import delay_model as dm
 from ledgerlake.plans import delivery as dv
-from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.session import ensure_checkpoint_dir, table_job
 from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_table, require_columns
 
@@ -298,48 +298,58 @@ class _Prepared:
         return logit.unionByName(base)
 
 
+@table_job
 def delivery_raw_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlake.session import work_dir
     return snapshot_ingest(spark, _raw(spark, tables_dir), work_dir(spark, "delivery-raw"))
 
 
+@table_job
 def delivery_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir)
 
 
+@table_job
 def delivery_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.quarantine_rows(dv.tag_rows(_raw(spark, tables_dir)))
 
 
+@table_job
 def delivery_quality_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return dv.quality_profile(raw, dv.tag_rows(raw))
 
 
+@table_job
 def delivery_conflicting_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.conflicting_ids(_raw(spark, tables_dir).select(*dv.RAW_COLUMNS).dropDuplicates())
 
 
+@table_job
 def temporal_cutoffs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
     dv.checked_cutoffs(clean)
     return dv.temporal_cutoffs(clean)
 
 
+@table_job
 def temporal_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.temporal_split(_clean(spark, tables_dir)).select("order_id", "order_date", "split")
 
 
+@table_job
 def split_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     clean = _clean(spark, tables_dir).checkpoint()
     return dv.split_profile(dv.temporal_split(clean), dv.temporal_cutoffs(clean))
 
 
+@table_job
 def derive_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.derive_features(_clean(spark, tables_dir))
 
 
+@table_job
 def winsorize_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Prepared(spark, tables_dir)
     bounds = dm.fit_bounds(p.train)
@@ -347,6 +357,7 @@ def winsorize_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "feature string, lower double, upper double")
 
 
+@table_job
 def winsorize_bounds_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounds from approximate quantiles (rank error at most rows / 10,000), one pass."""
     p = _Prepared(spark, tables_dir)
@@ -358,6 +369,7 @@ def winsorize_bounds_approx_job(spark: SparkSession, tables_dir: str) -> DataFra
     return q.select("feature", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"))
 
 
+@table_job
 def impute_medians_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = _Prepared(spark, tables_dir).params
     return spark.createDataFrame([(f, params.medians[f], bool(params.gaps[f]))
@@ -365,6 +377,7 @@ def impute_medians_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "feature string, median double, has_gaps boolean")
 
 
+@table_job
 def standardize_params_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = _Prepared(spark, tables_dir).params
     return spark.createDataFrame([(c, params.centre[c], params.scale[c])
@@ -372,6 +385,7 @@ def standardize_params_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "column string, mean double, scale double")
 
 
+@table_job
 def one_hot_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = _Prepared(spark, tables_dir).params
     return spark.createDataFrame([(c, v, i) for c in dv.CATEGORICAL
@@ -379,16 +393,19 @@ def one_hot_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "feature string, category string, position int")
 
 
+@table_job
 def feature_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _Prepared(spark, tables_dir).matrix()
 
 
+@table_job
 def delay_model_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Prepared(spark, tables_dir)
     model, _ = dm.train_classifier(p.matrix(), p.params)
     return dm.coefficients(model, p.params, spark)
 
 
+@table_job
 def prior_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Prepared(spark, tables_dir)
     prior = p.train.agg(F.avg("late")).first()[0]
@@ -396,43 +413,52 @@ def prior_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "order_id", "split", F.lit(float(prior)).alias("probability"))
 
 
+@table_job
 def confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dm.confusion_matrix(_Prepared(spark, tables_dir).scores())
 
 
+@table_job
 def classification_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dm.classification_metrics(dm.confusion_matrix(_Prepared(spark, tables_dir).scores()))
 
 
+@table_job
 def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dm.exact_auc(_Prepared(spark, tables_dir).scores(), ["model", "split"])
 
 
+@table_job
 def evaluate_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = _Prepared(spark, tables_dir).scores().checkpoint()
     return dm.evaluation_table(scores)
 
 
+@table_job
 def _ran_job(spark: SparkSession, tables_dir: str) -> tuple[DeliveryJob, DataFrame]:
     from ledgerlake.session import work_dir
     job = DeliveryJob(spark, work_dir(spark, "delivery-job"))
     return job, job.run(_raw(spark, tables_dir))
 
 
+@table_job
 def delivery_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ran_job(spark, tables_dir)[1]
 
 
+@table_job
 def batch_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job, _ = _ran_job(spark, tables_dir)
     return job.score(read_table(spark, tables_dir, "delivery_orders_new"))
 
 
+@table_job
 def verify_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job, _ = _ran_job(spark, tables_dir)
     return spark.createDataFrame(job.lineage(), "stage string, status string, detail string")
 
 
+@table_job
 def fitted_parameters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parameter learned from the training split, as (feature, parameter, value)."""
     return dm.fitted_parameters(_Prepared(spark, tables_dir).params, spark)

@@ -31,6 +31,7 @@ from ledgerlake.operators.rules import Rule, any_null, collect_counts, repeated_
 from ledgerlake.plans.audit import AuditTrail
 from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_table, require_columns
+from ledgerlake.session import table_job
 
 SOURCE_COLUMNS = ["order_id", "sale_date", "customer", "contact", "category", "quantity",
                   "unit_price_cents", "unit_cost_cents", "discount_cents", "status"]
@@ -421,18 +422,22 @@ def _published_store(spark: SparkSession, tables_dir: str) -> GovernedStore:
     return store
 
 
+@table_job
 def governance_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return governance_gate(_source(spark, tables_dir))
 
 
+@table_job
 def pseudonymize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_pseudonyms(_source(spark, tables_dir), EXAMPLE_KEYS)
 
 
+@table_job
 def minimize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minimize(_source(spark, tables_dir), EXAMPLE_KEYS)
 
 
+@table_job
 def publish_version_job(spark: SparkSession, tables_dir: str, start: str = "2024-01-01",
                         end: str = "2025-12-31") -> DataFrame:
     """Publish one period into a fresh store; a refused publication returns no rows."""
@@ -446,6 +451,7 @@ def publish_version_job(spark: SparkSession, tables_dir: str, start: str = "2024
     return spark.read.parquet(f"{store._vdir(version)}/published")
 
 
+@table_job
 def table_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-free identity of the minimised rows: SHA-256 over their sorted row digests."""
     from ledgerlake.operators.fingerprint import sorted_digest_fingerprint
@@ -453,6 +459,7 @@ def table_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(rows, digest)], "rows bigint, fingerprint string")
 
 
+@table_job
 def encrypt_raw_copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seal every source row, then prove the round trip: decrypted text hashes as the original."""
     source = _source(spark, tables_dir)
@@ -465,6 +472,7 @@ def encrypt_raw_copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("round_trip_ok"))
 
 
+@table_job
 def build_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, sizes and hashes recorded in the signed manifest of each published version."""
     store = _published_store(spark, tables_dir)
@@ -478,6 +486,7 @@ def build_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "sha256 string, rows bigint, signature string")
 
 
+@table_job
 def verify_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _published_store(spark, tables_dir)
     rows = [(e["version"], name, ok, detail) for e in store.catalog()
@@ -486,15 +495,18 @@ def verify_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "detail string")
 
 
+@table_job
 def list_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published_store(spark, tables_dir).list_versions()
 
 
+@table_job
 def read_version_job(spark: SparkSession, tables_dir: str, version: str | None = None
                      ) -> DataFrame:
     return _published_store(spark, tables_dir).read(version)
 
 
+@table_job
 def restore_version_job(spark: SparkSession, tables_dir: str, version: str = "v0001"
                         ) -> DataFrame:
     return _published_store(spark, tables_dir).restore(version)
@@ -512,18 +524,21 @@ def _order_states(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return a, b
 
 
+@table_job
 def version_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlake.operators.compare import version_diff
     a, b = _order_states(spark, tables_dir)
     return version_diff(a, b, "order_id")
 
 
+@table_job
 def key_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlake.operators.compare import key_sets
     a, b = _order_states(spark, tables_dir)
     return key_sets(a, b, "order_id")
 
 
+@table_job
 def volume_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, b = _order_states(spark, tables_dir)
     return volume_alert(a, b)

@@ -25,6 +25,7 @@ from ledgerlake.operators import changelog as cl
 from ledgerlake.operators.rules import collect_counts
 from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_table, require_columns
+from ledgerlake.session import table_job
 
 RUN_SCHEMA = StructType([
     StructField("run_no", LongType()), StructField("run_id", StringType()),
@@ -226,27 +227,32 @@ def _caught_up(spark: SparkSession, tables_dir: str, limit: int = cl.MAX_LIMIT):
     return loader, events
 
 
+@table_job
 def incremental_catch_up_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader, events = _caught_up(spark, tables_dir)
     return loader.fact_or_empty(events)
 
 
+@table_job
 def run_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader, _ = _caught_up(spark, tables_dir)
     return loader.runs().select("run_no", "status", "events_read", "orders_changed",
                                 "cursor_before", "cursor_after", "backlog")
 
 
+@table_job
 def daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader, events = _caught_up(spark, tables_dir)
     return cl.daily_summary(loader.fact_or_empty(events))
 
 
+@table_job
 def state_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader, events = _caught_up(spark, tables_dir)
     return cl.state_kpis(loader.fact_or_empty(events), loader.cursor)
 
 
+@table_job
 def replay_job(spark: SparkSession, tables_dir: str, from_seq: int = 0) -> DataFrame:
     """After catching up, re-run from an earlier sequence; applied events change nothing."""
     loader, events = _caught_up(spark, tables_dir)
@@ -263,6 +269,7 @@ def replay_job(spark: SparkSession, tables_dir: str, from_seq: int = 0) -> DataF
     return spark.createDataFrame([row], schema)
 
 
+@table_job
 def incremental_load_job(spark: SparkSession, tables_dir: str, after: int = 0,
                          limit: int = 100) -> DataFrame:
     """One run from an empty fact; a failed run returns no rows."""
@@ -276,32 +283,39 @@ def incremental_load_job(spark: SparkSession, tables_dir: str, after: int = 0,
     return loader.fact()
 
 
+@table_job
 def event_log_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.event_log_gate(_events(spark, tables_dir))
 
 
+@table_job
 def high_water_mark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.high_water_mark(_events(spark, tables_dir))
 
 
+@table_job
 def cursor_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.cursor_page(_events(spark, tables_dir), 0, 100)
 
 
+@table_job
 def normalize_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.normalize_categories(_events(spark, tables_dir))
 
 
+@table_job
 def latest_per_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.latest_per_key(_events(spark, tables_dir))
 
 
+@table_job
 def recent_runs_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The n most recent load runs, newest first, ties broken by run id."""
     runs = read_table(spark, tables_dir, "load_runs")
     return runs.orderBy(F.col("started_at").desc(), F.col("run_id").asc()).limit(n)
 
 
+@table_job
 def versioned_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the newest images of the later part of the log into the state of the earlier part.
 
@@ -319,6 +333,7 @@ def versioned_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.versioned_upsert(state, batch)
 
 
+@table_job
 def current_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue by category over the newest image of every order, no rule applied.
 

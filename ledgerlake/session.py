@@ -90,3 +90,20 @@ def work_dir(spark: SparkSession, job: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def table_job(func):
+    """Mark a ``(spark, tables_dir, ...)`` job: UTC time, ANSI arithmetic and a checkpoint folder.
+
+    Jobs rely on UTC timestamps and on arithmetic that fails rather than wraps
+    on overflow, whatever session they are handed.
+    """
+    import functools
+
+    @functools.wraps(func)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
+        apply_session_defaults(spark)
+        ensure_checkpoint_dir(spark)
+        return func(spark, tables_dir, *args, **kwargs)
+
+    return run
