@@ -157,3 +157,17 @@ def normalize_categories(events: DataFrame) -> DataFrame:
     """Each distinct raw category spelling with its normalised form."""
     return events.select(F.col("category").alias("raw")).distinct() \
         .withColumn("normalized", normalize_label(F.col("raw")))
+
+
+def sequence_order_violations(events: DataFrame, arrival: str, by: list[str] | None = None,
+                              seq: str = "event_seq") -> DataFrame:
+    """Rows whose sequence does not exceed every earlier sequence in arrival order.
+
+    ``arrival`` is an explicit arrival position (DataFrames have no row order);
+    gaps in the sequence are allowed, repeats and reversals are not. The check
+    runs per ``by`` group (a batch or page), so a window holds one batch.
+    """
+    order = Window.partitionBy(*(by or [])).orderBy(arrival) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.max(F.col(seq)).over(order)
+    return events.withColumn("_prev_seq", prev).where(F.col(seq) <= F.col("_prev_seq"))

@@ -123,3 +123,10 @@ def test_normalize_label_handles_unicode_space(spark):
     df = spark.createDataFrame([(" Café & Tea\t",), (" BOOKS ",)], "raw string")
     got = [r.n for r in df.select(cl.normalize_label(F.col("raw")).alias("n")).collect()]
     assert got == ["café & tea", "books"]
+
+
+def test_sequence_must_rise_in_arrival_order(spark):
+    rows = [(1, 10, "a"), (2, 12, "a"), (3, 11, "a"), (4, 12, "a"), (1, 5, "b"), (2, 9, "b")]
+    df = spark.createDataFrame(rows, "arrival int, event_seq bigint, batch string")
+    bad = cl.sequence_order_violations(df, "arrival", ["batch"]).collect()
+    assert sorted((r.batch, r.arrival) for r in bad) == [("a", 3), ("a", 4)]
