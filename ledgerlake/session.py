@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    # Shuffles start wide and adaptive execution merges them to this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
     # MIN, MAX and COUNT answered from Parquet footers (high-water marks, sizes).
     "spark.sql.parquet.aggregatePushdown": "true",
@@ -53,6 +55,14 @@ def build_session(app_name: str = "ledgerlake", master: str | None = None,
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
+                           minimum: int = 8) -> int:
+    """A starting shuffle width for ``input_bytes`` of input: adaptive execution
+    merges small partitions afterwards, so starting wide only costs scheduling,
+    while starting narrow makes partitions spill. 100 TB gives about 800,000."""
+    return max(minimum, -(-int(input_bytes) // target_bytes))
+
+
 def apply_session_defaults(spark: SparkSession) -> None:
     """Set the SQL options jobs rely on (UTC, ANSI) on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
