@@ -76,8 +76,9 @@ def with_folded(df: DataFrame, columns: dict, source: DataFrame | None = None) -
     """Add folded copies of text columns: ``{source column: output column}``.
 
     The distinct spellings (read from ``source``, default ``df``) are folded
-    once and stored in the checkpoint folder; the lookup is broadcast when it
-    holds at most ``MAX_FOLD_VALUES`` spellings and joined by shuffle otherwise.
+    once. Up to ``MAX_FOLD_VALUES`` of them come back as a small broadcast
+    lookup (a proven size bound); beyond that the lookup stays distributed
+    and is joined by shuffle.
     """
     source = source if source is not None else df
     union = None
@@ -85,10 +86,9 @@ def with_folded(df: DataFrame, columns: dict, source: DataFrame | None = None) -
         part = source.select(F.col(col_name).alias("_v"))
         union = part if union is None else union.unionByName(part)
     mapping = fold_mapping(F.col("_v"), union)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        mapping = mapping.checkpoint()
-        if mapping.count() <= MAX_FOLD_VALUES:
-            mapping = F.broadcast(mapping)
+    pairs = mapping.limit(MAX_FOLD_VALUES + 1).collect()
+    if len(pairs) <= MAX_FOLD_VALUES:
+        mapping = F.broadcast(df.sparkSession.createDataFrame(pairs, mapping.schema))
     out = df
     for src, dst in columns.items():
         m = mapping.select(F.col("raw").alias(f"_raw_{dst}"), F.col("folded").alias(dst))

@@ -27,6 +27,7 @@ from ledgerlake.plans.delivery import CATEGORICAL, FEATURES
 LOWER_Q, UPPER_Q = 0.01, 0.99
 MAX_CATEGORIES = 1_000
 THRESHOLD = 0.5
+ROWS_PER_FIT_PARTITION = 200_000
 
 
 class FitFailed(ValueError):
@@ -210,9 +211,15 @@ def train_classifier(matrix: DataFrame, params: FeatureParams) -> tuple[Pipeline
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / n,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=2000, tol=1e-11)
-    # The optimiser makes one pass per iteration: keep the assembled rows cached.
+    # The optimiser makes one pass per iteration: keep the assembled rows cached,
+    # in partitions of about ROWS_PER_FIT_PARTITION rows so that an iteration
+    # is not dominated by scheduling many tiny tasks.
     data = assembler.transform(train.withColumn("label", F.col("late").cast("double"))) \
-        .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        .select("features", "label")
+    wanted = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    if wanted < data.rdd.getNumPartitions():
+        data = data.coalesce(wanted)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     model = lr.fit(data)
     data.unpersist()
     return model, n
@@ -297,7 +304,9 @@ def exact_auc(scores: DataFrame, groups: list[str], buckets: int = 256) -> DataF
 
 def evaluation_table(scores: DataFrame) -> DataFrame:
     """Metrics, confusion cells and AUC per (model, split)."""
-    confusion = confusion_matrix(scores)
+    # One row per (model, split): computed once, then reused as a small table.
+    cells = confusion_matrix(scores)
+    confusion = scores.sparkSession.createDataFrame(cells.collect(), cells.schema)
     metrics = classification_metrics(confusion)
     auc = exact_auc(scores, ["model", "split"])
     return metrics.join(confusion, ["model", "split"]).join(auc, ["model", "split"], "left") \
