@@ -189,9 +189,14 @@ def derive_features(clean: DataFrame) -> DataFrame:
     """Inputs known when the order is placed; label, outcome and date never enter."""
     value = F.col("order_value")
     qty = F.col("quantity").cast("double")
+    # IEEE division: x / 0 is +/-infinity (later clipped to a bound), 0 / 0 is missing.
+    per_item = F.when(value.isNull() | qty.isNull(), F.lit(None).cast("double")) \
+        .when(qty == 0, F.when(value > 0, F.lit(float("inf")))
+              .when(value < 0, F.lit(float("-inf")))) \
+        .otherwise(value / qty)
     return clean.select(
         "order_id", value.alias("order_value"), qty.alias("quantity"), "distance_km",
-        F.when(value.isNotNull(), F.try_divide(value, qty)).alias("value_per_item"),
+        per_item.alias("value_per_item"),
         weekday_monday0(F.col("order_date")).cast("double").alias("weekday"),
         "channel", "region")
 

@@ -170,3 +170,15 @@ def test_logistic_regression_matches_newton_solution(spark):
         beta -= np.linalg.solve(hess, grad)
     got = np.append(model.coefficients.toArray(), model.intercept)
     assert np.allclose(got, beta, rtol=1e-4, atol=1e-6)
+
+
+def test_value_per_item_follows_ieee_division(spark):
+    orders = spark.createDataFrame(
+        [("NEW1", "2025-01-01", "10", "0", "5", "web", "north"),
+         ("NEW2", "2025-01-01", "0", "0", "5", "web", "north"),
+         ("NEW3", "2025-01-01", "12", "3", "5", "web", "north"),
+         ("NEW4", "2025-01-01", None, "3", "5", "web", "north")],
+        ", ".join(f"{c} string" for c in dv.NEW_COLUMNS))
+    got = {r.order_id: r.value_per_item
+           for r in dv.derive_features(dv.coerce_new_orders(orders)).collect()}
+    assert got == {"NEW1": float("inf"), "NEW2": None, "NEW3": 4.0, "NEW4": None}
