@@ -207,6 +207,87 @@ class IncrementalLoader:
                 break
         return made
 
+    def backfill(self, events: DataFrame, limit: int = cl.MAX_LIMIT) -> int:
+        """Reach the state of ``catch_up`` with one distributed pass instead of one job per page.
+
+        Every pending event gets its position after the cursor (consecutive
+        numbering, no single task), hence its page; the first page holding a
+        rule-breaking event is found with one aggregate; all earlier pages are
+        reduced and merged in one shuffle. Because pages follow the sequence,
+        every order of a page is newer than anything stored before it, so a
+        page's changed orders are its distinct orders. One run record per page
+        (and one for the failing page) is appended, and fact, summary and
+        cursor are committed once. Returns the number of run records.
+        """
+        from ledgerlake.operators.stats import consecutive_numbers
+        self._refresh()
+        require_columns(events, cl.EVENT_COLUMNS)
+        cl.check_page_args(self._cursor, limit)
+        started = time.time()
+        before = self._cursor
+        top = cl.high_water_mark(events).first()["top"]
+        if top < before:
+            raise RunFailed(f"log top {top} is below the committed cursor {before}")
+        pending = events.where(F.col("event_seq") > F.lit(before))
+        if self.spark.sparkContext.getCheckpointDir():
+            pending = pending.checkpoint()
+        paged = consecutive_numbers(pending, "event_seq", start=0, out="_pos") \
+            .withColumn("_page", F.floor(F.col("_pos") / F.lit(limit)).cast("bigint"))
+        if self.spark.sparkContext.getCheckpointDir():
+            paged = paged.checkpoint()
+        broken = F.lit(False)
+        for rule in cl.event_rules():
+            broken = broken | F.coalesce(rule.violation, F.lit(False))
+        repeated = paged.groupBy("_page", "event_seq").agg(F.count(F.lit(1)).alias("_n")) \
+            .where(F.col("_n") > 1).select("_page")
+        first_bad = paged.where(broken).select("_page").unionByName(repeated) \
+            .agg(F.min("_page")).first()[0]
+        good = paged if first_bad is None else paged.where(F.col("_page") < F.lit(first_bad))
+        pages = good.groupBy("_page").agg(
+            F.count(F.lit(1)).alias("events_read"),
+            F.countDistinct("order_id").alias("orders_changed"),
+            F.max("event_seq").alias("cursor_after"))
+        if self.spark.sparkContext.getCheckpointDir():
+            pages = pages.checkpoint()
+        # Only the page count and the last cursor reach the driver.
+        summary = pages.agg(F.count(F.lit(1)).alias("k"), F.max("cursor_after").alias("c")).first()
+        good_pages, cursor = summary["k"], summary["c"] if summary["c"] is not None else before
+        previous = pages.select((F.col("_page") + 1).alias("_page"),
+                                F.col("cursor_after").alias("_prev"))
+        first_run = self._runs + 1
+        now, elapsed = _ts(time.time()), time.time() - started
+        success = pages.join(previous, "_page", "left").select(
+            (F.lit(first_run) + F.col("_page")).cast("bigint").alias("run_no"),
+            F.concat(F.lit(uuid.uuid4().hex + "-"), F.col("_page").cast("string")).alias("run_id"),
+            F.lit(_ts(started)).alias("started_at"), F.lit(now).alias("ended_at"),
+            F.lit("success").alias("status"), F.lit(1).cast("bigint").alias("attempts"),
+            "events_read", "orders_changed",
+            F.coalesce(F.col("_prev"), F.lit(before)).cast("bigint").alias("cursor_before"),
+            "cursor_after", (F.lit(top) - F.col("cursor_after")).alias("backlog"),
+            F.lit(elapsed).alias("duration_seconds"), F.lit(None).cast("string").alias("error"))
+        runs = success
+        if first_bad is not None:
+            failed = self.spark.createDataFrame([(
+                first_run + good_pages, uuid.uuid4().hex, _ts(started), now, "failed", 1, 0, 0,
+                cursor, None, None, elapsed, f"page {first_bad} breaks rules")], RUN_SCHEMA)
+            runs = runs.unionByName(failed)
+        if good_pages:
+            merged = cl.versioned_upsert(self.fact(), cl.latest_per_key(
+                good.drop("_pos", "_page")))
+            gen = files.new_generation(self.state_root)
+            merged.drop("action").write.parquet(f"{gen}/fact")
+            fact = self.spark.read.parquet(f"{gen}/fact")
+            cl.daily_summary(fact).write.parquet(f"{gen}/summary")
+            files.write_json_records(self.spark, [{"cursor": cursor, "pages": good_pages}],
+                                     f"{gen}/manifest")
+            self._gen, self._cursor = gen, cursor
+        # Run records follow the commit, as in page-by-page runs.
+        runs.select(*RUN_SCHEMA.fieldNames()).write.mode("append").parquet(self.runs_path)
+        self._runs = first_run - 1 + good_pages + (first_bad is not None)
+        if good_pages:
+            self._export(self._gen)
+        return good_pages + (first_bad is not None)
+
 
 def _ts(seconds: float):
     import datetime as dt

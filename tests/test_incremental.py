@@ -130,3 +130,28 @@ def test_sequence_must_rise_in_arrival_order(spark):
     df = spark.createDataFrame(rows, "arrival int, event_seq bigint, batch string")
     bad = cl.sequence_order_violations(df, "arrival", ["batch"]).collect()
     assert sorted((r.batch, r.arrival) for r in bad) == [("a", 3), ("a", 4)]
+
+
+def _log_with_defect(spark, n=23, bad_at=None):
+    rows = []
+    for seq in range(1, n + 1):
+        status = "shipped" if seq == bad_at else ("completed" if seq % 4 else "cancelled")
+        rows.append((seq * 2, seq % 5 + 1, "2026-01-%02d" % (seq % 28 + 1), " Cat ", seq % 3 + 1,
+                     1000, 600, 0, status, "2026-01-01T00:00:00Z"))
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+@pytest.mark.parametrize("bad_at", [None, 13])
+def test_backfill_equals_page_by_page_runs(spark, workdir, bad_at):
+    log = _log_with_defect(spark, bad_at=bad_at)
+    loop = IncrementalLoader(spark, workdir + "/loop")
+    loop.catch_up(log, limit=4)
+    fill = IncrementalLoader(spark, workdir + "/fill")
+    fill.backfill(log, limit=4)
+    assert loop.cursor == fill.cursor
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    assert key(loop.fact()) == key(fill.fact())
+    assert key(loop.summary()) == key(fill.summary())
+    cols = ["run_no", "status", "events_read", "orders_changed", "cursor_before",
+            "cursor_after", "backlog"]
+    assert key(loop.runs().select(*cols)) == key(fill.runs().select(*cols))
