@@ -449,3 +449,13 @@ def append_batch_once(spark: SparkSession, log_root: str, batch: DataFrame, batc
     rows = numbered.select(*cl.EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_name))
     rows.write.mode("append").partitionBy("batch_id").parquet(log_root)
     return spark.read.parquet(log_root).where(F.col("batch_id") == F.lit(batch_name)).count()
+
+
+@table_job
+def incremental_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catch-up fact reached in one distributed pass (pages of 10,000 events)."""
+    from ledgerlake.session import work_dir
+    events = _events(spark, tables_dir)
+    loader = IncrementalLoader(spark, work_dir(spark, "incremental-backfill"))
+    loader.backfill(events, cl.MAX_LIMIT)
+    return loader.fact_or_empty(events)
