@@ -90,20 +90,43 @@ class DeliveryJob:
             "stage": stage, "files": self._hashes(stage), "rows": rows,
             "parameters": parameters or {}, "upstream": upstream}], self.path(stage, "manifest"))
 
-    def lineage(self) -> list[tuple[str, str, str]]:
-        """(stage, status, detail): valid, missing, changed or invalidated, in stage order."""
+    def _hashes_of(self, stages: list[str]) -> dict[str, dict[str, str]]:
+        """Current file hashes of several stages' outputs, in one pass over their files."""
+        found = {s: {} for s in stages}
+        if not stages:
+            return found
+        try:
+            rows = files.file_hashes(self.spark, f"{self.root}/stages",
+                                     [f"{s}/out" for s in stages]).collect()
+        except AnalysisException:  # an output folder is gone: hash stage by stage
+            return {s: {f["file"]: f["sha256"] for f in self._hashes(s)} for s in stages}
+        for r in rows:
+            stage, _, rest = r["file"].partition("/out/")
+            if stage in found:
+                found[stage][rest] = r["sha256"]
+        return found
+
+    def lineage(self, upto: str | None = None) -> list[tuple[str, str, str]]:
+        """(stage, status, detail): valid, missing, changed or invalidated, in stage order.
+
+        With ``upto``, only the stages before it are checked (what that stage reads).
+        """
+        stages = STAGES[:STAGES.index(upto)] if upto else STAGES
+        manifests = {s: self.manifest(s) for s in stages}
+        current = self._hashes_of([s for s in stages if manifests[s] is not None])
         out, broken = [], None
-        for stage in STAGES:
-            m = self.manifest(stage)
+        for stage in stages:
+            m = manifests[stage]
             if broken is not None:
                 out.append((stage, "invalidated", f"upstream stage {broken} is not valid"))
                 continue
             if m is None:
                 status, detail = "missing", "no manifest"
             else:
-                now = {f["file"]: f["sha256"] for f in self._hashes(stage)}
+                now = current[stage]
                 then = {f["file"]: f["sha256"] for f in m["files"]}
-                ups = {s: self._digest(self.manifest(s)) for s in m["upstream"]}
+                ups = {u: self._digest(manifests[u]) if manifests.get(u) else None
+                       for u in m["upstream"]}
                 if set(then) - set(now):
                     status, detail = "missing", f"{len(set(then) - set(now))} files missing"
                 elif now != then:
@@ -118,7 +141,7 @@ class DeliveryJob:
         return out
 
     def _require(self, stage: str) -> None:
-        for name, status, detail in self.lineage()[:STAGES.index(stage)]:
+        for name, status, detail in self.lineage(upto=stage):
             if status != "valid":
                 raise LineageBroken(f"{name} is {status}: {detail}")
 
