@@ -76,3 +76,13 @@ def key_sets(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 def table_difference(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of left missing from right and rows of right missing from left, counting repeats."""
     return left.exceptAll(right), right.exceptAll(left)
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate batches with the same columns by name, keeping duplicate rows."""
+    if not frames:
+        raise ValueError("no batches to combine")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

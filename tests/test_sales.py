@@ -137,3 +137,13 @@ def test_feed_store_difference_counts_repeats(spark, catalog):
     store = spark.createDataFrame([s + ("a.csv",) for s in SALES[1:3]], sales.FEED_SCHEMA)
     out = sales.feed_store_difference(feed, store).collect()
     assert [(r.side, r.sale_id, r.copies) for r in out] == [("left_only", 1, 2)]
+
+
+def test_union_and_table_difference_keep_repeats(spark):
+    from ledgerlake.operators.compare import table_difference, union_batches
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k bigint, v string")
+    b = spark.createDataFrame([("x", 1)], "v string, k bigint")
+    both = union_batches([a, b])
+    assert both.count() == 3
+    left_only, right_only = table_difference(both, a)
+    assert left_only.count() == 1 and right_only.count() == 0
