@@ -231,17 +231,30 @@ class IncrementalLoader:
         pending = events.where(F.col("event_seq") > F.lit(before))
         if self.spark.sparkContext.getCheckpointDir():
             pending = pending.checkpoint()
+        broken = F.lit(False)
+        for rule in cl.event_rules():
+            broken = broken | F.coalesce(rule.violation, F.lit(False))
+        # The first rule-breaking event fixes the failing page: its rank after
+        # the cursor is one count. Only the events of earlier pages need numbering.
+        bad_seq = pending.where(broken).agg(F.min("event_seq")).first()[0]
+        bad_page = None
+        if bad_seq is not None:
+            rank = pending.where(F.col("event_seq") <= F.lit(bad_seq)).count()
+            bad_page = (rank - 1) // limit
+            if bad_page == 0:
+                pending = pending.where(F.lit(False))
+            else:
+                from ledgerlake.operators.stats import kth_value
+                edge = kth_value(pending, "event_seq", bad_page * limit - 1)
+                pending = pending.where(F.col("event_seq") <= F.lit(edge))
         paged = consecutive_numbers(pending, "event_seq", start=0, out="_pos") \
             .withColumn("_page", F.floor(F.col("_pos") / F.lit(limit)).cast("bigint"))
         if self.spark.sparkContext.getCheckpointDir():
             paged = paged.checkpoint()
-        broken = F.lit(False)
-        for rule in cl.event_rules():
-            broken = broken | F.coalesce(rule.violation, F.lit(False))
         repeated = paged.groupBy("_page", "event_seq").agg(F.count(F.lit(1)).alias("_n")) \
-            .where(F.col("_n") > 1).select("_page")
-        first_bad = paged.where(broken).select("_page").unionByName(repeated) \
-            .agg(F.min("_page")).first()[0]
+            .where(F.col("_n") > 1).agg(F.min("_page")).first()[0]
+        candidates = [p for p in (bad_page, repeated) if p is not None]
+        first_bad = min(candidates) if candidates else None
         good = paged if first_bad is None else paged.where(F.col("_page") < F.lit(first_bad))
         pages = good.groupBy("_page").agg(
             F.count(F.lit(1)).alias("events_read"),

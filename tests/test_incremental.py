@@ -141,7 +141,7 @@ def _log_with_defect(spark, n=23, bad_at=None):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("bad_at", [None, 13])
+@pytest.mark.parametrize("bad_at", [None, 2, 13])
 def test_backfill_equals_page_by_page_runs(spark, workdir, bad_at):
     log = _log_with_defect(spark, bad_at=bad_at)
     loop = IncrementalLoader(spark, workdir + "/loop")
