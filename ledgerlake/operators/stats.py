@@ -153,6 +153,8 @@ def consecutive_numbers(df: DataFrame, order_col: str, start: int = 1,
     holds more than one piece.
     """
     n = df.count()
+    if n == 0:
+        return df.withColumn(out, F.lit(None).cast("bigint"))
     pieces = max(1, min(MAX_RANGES, n // ROWS_PER_RANGE + 1))
     if pieces > 1:
         cuts = df.agg(F.percentile_approx(order_col, [i / pieces for i in range(1, pieces)],

@@ -149,7 +149,8 @@ def test_backfill_equals_page_by_page_runs(spark, workdir, bad_at):
     fill = IncrementalLoader(spark, workdir + "/fill")
     fill.backfill(log, limit=4)
     assert loop.cursor == fill.cursor
-    key = lambda df: sorted(tuple(r) for r in df.collect())
+    def key(df):
+        return [] if df is None else sorted(tuple(r) for r in df.collect())
     assert key(loop.fact()) == key(fill.fact())
     assert key(loop.summary()) == key(fill.summary())
     cols = ["run_no", "status", "events_read", "orders_changed", "cursor_before",
