@@ -280,15 +280,15 @@ class GovernedStore:
         vdir = self._vdir(version)
         manifests = self._read_records(f"{vdir}/manifest")
         entry = next((c for c in self.catalog() if c["version"] == version), None)
-        if not check("files_present", bool(manifests) and entry is not None,
+        if not check("manifest_present", bool(manifests) and entry is not None,
                      "manifest and catalog entry"):
             return results
         body = manifests[0]
         current = self._file_list(vdir)
         recorded = {f["file"]: f for f in body["files"]}
         present = {f["file"]: f for f in current}
-        if not check("files_present", set(recorded) <= set(present),
-                     f"missing {sorted(set(recorded) - set(present))[:5]}"):
+        missing = sorted(set(recorded) - set(present))
+        if not check("files_present", not missing, f"missing {missing[:5]}" if missing else ""):
             return results
         text = canonical_json_text(body)
         if not check("manifest_matches_catalog",
