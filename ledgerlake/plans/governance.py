@@ -1,6 +1,6 @@
 """Governed publication of customer orders.
 
-A period of the governed source is gated by the source contract, reduced to
+A period of the governed source is gated by the source rules, reduced to
 its publishable form (completed orders, pseudonymous customer, money figures,
 no contact or unit amounts) and written once as a new dataset version with an
 authenticated encrypted copy of every extracted row, a signed manifest of file
