@@ -28,8 +28,6 @@ DEFAULT_CONF = {
     # Shuffles start wide and adaptive execution merges them to this size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
-    # MIN, MAX and COUNT answered from Parquet footers (high-water marks, sizes).
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
