@@ -44,20 +44,21 @@ class RunFailed(RuntimeError):
 class IncrementalLoader:
     """Fact, daily summary, cursor and run history kept under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, initial_cursor: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
         self.state_root = f"{self.root}/state"
         self.runs_path = f"{self.root}/runs"
         self._runs = 0
         self._gen = None
-        self._cursor = 0
+        self._initial = initial_cursor
+        self._cursor = initial_cursor
 
     # -- committed state --------------------------------------------------
     def _refresh(self) -> None:
         gen = files.latest_committed(self.spark, self.state_root)
         self._gen = gen
-        self._cursor = 0 if gen is None else int(
+        self._cursor = self._initial if gen is None else int(
             files.read_json_records(self.spark, f"{gen}/manifest")[0]["cursor"])
 
     @property
@@ -369,9 +370,9 @@ def incremental_load_job(spark: SparkSession, tables_dir: str, after: int = 0,
     """One run from an empty fact; a failed run returns no rows."""
     from ledgerlake.session import work_dir
     events = _events(spark, tables_dir)
-    loader = IncrementalLoader(spark, work_dir(spark, "incremental-one"))
+    loader = IncrementalLoader(spark, work_dir(spark, "incremental-one"), initial_cursor=after)
     try:
-        loader.run(events, limit, after=None if after == 0 else after)
+        loader.run(events, limit)
     except RunFailed:
         return cl.to_fact_rows(events.limit(0))
     return loader.fact()

@@ -156,3 +156,10 @@ def test_backfill_equals_page_by_page_runs(spark, workdir, bad_at):
     cols = ["run_no", "status", "events_read", "orders_changed", "cursor_before",
             "cursor_after", "backlog"]
     assert key(loop.runs().select(*cols)) == key(fill.runs().select(*cols))
+
+
+def test_load_from_a_starting_cursor(spark, workdir):
+    loader = IncrementalLoader(spark, workdir, initial_cursor=3)
+    out = loader.run(events(spark, INITIAL), limit=100)
+    assert (out["events_read"], out["cursor"]) == (3, 6)
+    assert sorted(r.order_id for r in loader.fact().collect()) == [4, 5, 6]
