@@ -240,6 +240,58 @@ UNPIVOT (violations FOR rule IN (missing_value, repeated_order_id, id_not_positi
   status_outside_domain, blank_category, customer_pattern, contact_pattern))
 """
 
+_NUM = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_INF = "[+-]?(inf|infinity)"
+
+
+def _coerce(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '{_NUM}') THEN TRY_CAST({col} AS DOUBLE) "
+            f"WHEN regexp_full_match(lower({col}), '{_INF}') THEN CASE WHEN {col} LIKE '-%' "
+            f"THEN -CAST('inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END END")
+
+
+def _flags(col: str, short: str) -> str:
+    return (f"({col} IS NOT NULL AND NOT (regexp_full_match({col}, '{_NUM}') OR "
+            f"regexp_full_match(lower({col}), '{_INF}'))) AS {short}_not_numeric, "
+            f"coalesce(isinf(_{short}) OR isnan(_{short}), false) AS {short}_not_finite")
+
+
+DELIVERY_QUALITY_PROFILE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM delivery_orders_raw),
+ids AS (SELECT order_id, count(*) AS n FROM d GROUP BY order_id),
+t AS (
+  SELECT d.*, ids.n > 1 AS conflict,
+         {_coerce("d.order_value")} AS _value, {_coerce("d.quantity")} AS _quantity,
+         {_coerce("d.distance_km")} AS _distance, {_coerce("d.late")} AS _label,
+         CASE WHEN regexp_full_match(d.order_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+              THEN try_strptime(d.order_date, '%Y-%m-%d') END AS _date
+  FROM d JOIN ids ON d.order_id IS NOT DISTINCT FROM ids.order_id),
+r AS (
+  SELECT *, {_flags("order_value", "value")}, {_flags("quantity", "quantity")},
+         {_flags("distance_km", "distance")}, {_flags("late", "label")}
+  FROM t),
+v AS (
+  SELECT *, NOT (conflict OR order_id IS NULL OR NOT regexp_full_match(order_id, 'ORD[0-9]+')
+    OR _date IS NULL OR value_not_numeric OR value_not_finite OR quantity_not_numeric
+    OR quantity_not_finite OR distance_not_numeric OR distance_not_finite OR label_not_numeric
+    OR label_not_finite OR _quantity IS NULL OR _quantity <= 0 OR isinf(_quantity)
+    OR _quantity <> floor(_quantity) OR coalesce(_value <= 0, false)
+    OR coalesce(_distance < 0, false) OR coalesce(_label NOT IN (0, 1), true)) AS valid
+  FROM r)
+SELECT (SELECT count(*) FROM delivery_orders_raw) AS raw_rows,
+       (SELECT count(*) FROM delivery_orders_raw) - count(*) AS duplicate_rows,
+       count(*) FILTER (WHERE NOT valid) AS rejected_rows,
+       count(*) FILTER (WHERE valid) AS valid_rows,
+       count(*) FILTER (WHERE valid AND _value IS NULL) AS missing_order_value,
+       count(*) FILTER (WHERE valid AND _quantity IS NULL) AS missing_quantity,
+       count(*) FILTER (WHERE valid AND _distance IS NULL) AS missing_distance_km,
+       count(*) FILTER (WHERE valid AND (channel IS NULL OR
+         regexp_replace(channel, '^{WS}+|{WS}+$', '', 'g') = '')) AS missing_channel,
+       count(*) FILTER (WHERE valid AND (region IS NULL OR
+         regexp_replace(region, '^{WS}+|{WS}+$', '', 'g') = '')) AS missing_region
+FROM v
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to SQL, for every job whose result plain SQL states exactly."""
@@ -262,4 +314,5 @@ def oracle_queries() -> dict[str, str]:
         "version_diff": VERSION_DIFF_SQL,
         "event_log_gate": EVENT_LOG_GATE_SQL,
         "governance_gate": GOVERNANCE_GATE_SQL,
+        "delivery_quality_profile": DELIVERY_QUALITY_PROFILE_SQL,
     }
