@@ -256,7 +256,7 @@ def _flags(col: str, short: str) -> str:
             f"coalesce(isinf(_{short}) OR isnan(_{short}), false) AS {short}_not_finite")
 
 
-DELIVERY_QUALITY_PROFILE_SQL = f"""
+_DELIVERY_TAGGED = f"""
 WITH d AS (SELECT DISTINCT * FROM delivery_orders_raw),
 ids AS (SELECT order_id, count(*) AS n FROM d GROUP BY order_id),
 t AS (
@@ -278,6 +278,9 @@ v AS (
     OR _quantity <> floor(_quantity) OR coalesce(_value <= 0, false)
     OR coalesce(_distance < 0, false) OR coalesce(_label NOT IN (0, 1), true)) AS valid
   FROM r)
+"""
+
+DELIVERY_QUALITY_PROFILE_SQL = _DELIVERY_TAGGED + """
 SELECT (SELECT count(*) FROM delivery_orders_raw) AS raw_rows,
        (SELECT count(*) FROM delivery_orders_raw) - count(*) AS duplicate_rows,
        count(*) FILTER (WHERE NOT valid) AS rejected_rows,
@@ -292,6 +295,37 @@ SELECT (SELECT count(*) FROM delivery_orders_raw) AS raw_rows,
 FROM v
 """
 
+_CLEAN_DAYS = """,
+clean AS (SELECT order_id, CAST(_date AS DATE) AS order_date, CAST(_label AS INTEGER) AS late
+          FROM v WHERE valid),
+days AS (SELECT order_date, row_number() OVER (ORDER BY order_date) - 1 AS pos,
+                count(*) OVER () AS n FROM (SELECT DISTINCT order_date FROM clean) x),
+cuts AS (SELECT max(n) AS distinct_days,
+                max(CASE WHEN pos = floor(n * 0.6) THEN order_date END) AS validation_cut,
+                max(CASE WHEN pos = floor(n * 0.8) THEN order_date END) AS test_cut FROM days),
+split AS (SELECT clean.*, CASE
+            WHEN order_date + INTERVAL 7 DAY < validation_cut THEN 'train'
+            WHEN order_date >= validation_cut AND order_date + INTERVAL 7 DAY < test_cut
+              THEN 'validation'
+            WHEN order_date >= test_cut THEN 'test' ELSE 'embargo' END AS split
+          FROM clean, cuts)
+"""
+
+TEMPORAL_CUTOFFS_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
+SELECT CAST(distinct_days AS BIGINT) AS distinct_days, validation_cut, test_cut FROM cuts
+"""
+
+TEMPORAL_SPLIT_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
+SELECT order_id, order_date, split FROM split
+"""
+
+SPLIT_PROFILE_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
+SELECT split, CAST(count(*) AS BIGINT) AS rows, min(order_date) AS first_date,
+       max(order_date) AS last_date, CAST(sum(late) AS BIGINT) AS positives,
+       any_value(validation_cut) AS validation_cut, any_value(test_cut) AS test_cut
+FROM split, cuts GROUP BY split
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to SQL, for every job whose result plain SQL states exactly."""
@@ -315,4 +349,7 @@ def oracle_queries() -> dict[str, str]:
         "event_log_gate": EVENT_LOG_GATE_SQL,
         "governance_gate": GOVERNANCE_GATE_SQL,
         "delivery_quality_profile": DELIVERY_QUALITY_PROFILE_SQL,
+        "temporal_cutoffs": TEMPORAL_CUTOFFS_SQL,
+        "temporal_split": TEMPORAL_SPLIT_SQL,
+        "split_profile": SPLIT_PROFILE_SQL,
     }
