@@ -296,7 +296,8 @@ FROM v
 """
 
 _CLEAN_DAYS = """,
-clean AS (SELECT order_id, CAST(_date AS DATE) AS order_date, CAST(_label AS INTEGER) AS late
+clean AS (SELECT order_id, CAST(_date AS DATE) AS order_date, CAST(_label AS INTEGER) AS late,
+                 _value AS order_value, _quantity AS quantity, _distance AS distance_km
           FROM v WHERE valid),
 days AS (SELECT order_date, row_number() OVER (ORDER BY order_date) - 1 AS pos,
                 count(*) OVER () AS n FROM (SELECT DISTINCT order_date FROM clean) x),
@@ -319,6 +320,49 @@ TEMPORAL_SPLIT_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
 SELECT order_id, order_date, split FROM split
 """
 
+_TRAIN = """,
+train AS (SELECT order_value, quantity, distance_km,
+                 CASE WHEN order_value IS NOT NULL THEN order_value / quantity END
+                   AS value_per_item,
+                 CAST(isodow(order_date) - 1 AS DOUBLE) AS weekday
+          FROM split WHERE split = 'train'),
+longf AS (SELECT 'order_value' AS feature, order_value AS x FROM train
+          UNION ALL SELECT 'quantity', quantity FROM train
+          UNION ALL SELECT 'distance_km', distance_km FROM train
+          UNION ALL SELECT 'value_per_item', value_per_item FROM train
+          UNION ALL SELECT 'weekday', weekday FROM train),
+bounds AS (SELECT feature, quantile_cont(x, 0.01) AS lower, quantile_cont(x, 0.99) AS upper
+           FROM longf GROUP BY feature),
+medians AS (SELECT l.feature,
+                   median(CASE WHEN l.x IS NOT NULL
+                               THEN least(greatest(l.x, b.lower), b.upper) END) AS median,
+                   count(*) > count(l.x) AS has_gaps
+            FROM longf l JOIN bounds b USING (feature) GROUP BY l.feature),
+imputed AS (SELECT l.feature,
+                   coalesce(CASE WHEN l.x IS NOT NULL
+                                 THEN least(greatest(l.x, b.lower), b.upper) END, m.median) AS y,
+                   CASE WHEN l.x IS NULL THEN 1.0 ELSE 0.0 END AS gap, m.has_gaps
+            FROM longf l JOIN bounds b USING (feature) JOIN medians m USING (feature))
+"""
+
+WINSORIZE_BOUNDS_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + _TRAIN + """
+SELECT feature, lower, upper FROM bounds
+"""
+
+IMPUTE_MEDIANS_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + _TRAIN + """
+SELECT feature, median, has_gaps FROM medians
+"""
+
+STANDARDIZE_PARAMS_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + _TRAIN + """
+SELECT feature AS "column", avg(y) AS mean,
+       CASE WHEN stddev_pop(y) = 0 THEN 1.0 ELSE stddev_pop(y) END AS scale
+FROM imputed GROUP BY feature
+UNION ALL
+SELECT 'missing_' || feature, avg(gap),
+       CASE WHEN stddev_pop(gap) = 0 THEN 1.0 ELSE stddev_pop(gap) END
+FROM imputed WHERE has_gaps GROUP BY feature
+"""
+
 SPLIT_PROFILE_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
 SELECT split, CAST(count(*) AS BIGINT) AS rows, min(order_date) AS first_date,
        max(order_date) AS last_date, CAST(sum(late) AS BIGINT) AS positives,
@@ -352,4 +396,7 @@ def oracle_queries() -> dict[str, str]:
         "temporal_cutoffs": TEMPORAL_CUTOFFS_SQL,
         "temporal_split": TEMPORAL_SPLIT_SQL,
         "split_profile": SPLIT_PROFILE_SQL,
+        "winsorize_bounds": WINSORIZE_BOUNDS_SQL,
+        "impute_medians": IMPUTE_MEDIANS_SQL,
+        "standardize_params": STANDARDIZE_PARAMS_SQL,
     }
