@@ -295,9 +295,13 @@ SELECT (SELECT count(*) FROM delivery_orders_raw) AS raw_rows,
 FROM v
 """
 
-_CLEAN_DAYS = """,
+_CLEAN_DAYS = f""",
 clean AS (SELECT order_id, CAST(_date AS DATE) AS order_date, CAST(_label AS INTEGER) AS late,
-                 _value AS order_value, _quantity AS quantity, _distance AS distance_km
+                 _value AS order_value, _quantity AS quantity, _distance AS distance_km,
+                 nullif(lower(regexp_replace(strip_accents(channel), '^{WS}+|{WS}+$', '', 'g')),
+                        '') AS channel,
+                 nullif(lower(regexp_replace(strip_accents(region), '^{WS}+|{WS}+$', '', 'g')),
+                        '') AS region
           FROM v WHERE valid),
 days AS (SELECT order_date, row_number() OVER (ORDER BY order_date) - 1 AS pos,
                 count(*) OVER () AS n FROM (SELECT DISTINCT order_date FROM clean) x),
@@ -363,6 +367,22 @@ SELECT 'missing_' || feature, avg(gap),
 FROM imputed WHERE has_gaps GROUP BY feature
 """
 
+# Accent stripping stands in for compatibility folding: it agrees on plain
+# accented letters, which is what these category spellings use.
+ONE_HOT_CATEGORIES_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
+SELECT feature, category, CAST(row_number() OVER (PARTITION BY feature ORDER BY category) - 1
+                               AS INTEGER) AS position
+FROM (SELECT DISTINCT 'channel' AS feature, coalesce(channel, 'unknown') AS category
+      FROM split WHERE split = 'train'
+      UNION SELECT DISTINCT 'region', coalesce(region, 'unknown') FROM split
+      WHERE split = 'train') c
+"""
+
+PRIOR_BASELINE_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
+SELECT order_id, split, (SELECT avg(late) FROM split WHERE split = 'train') AS probability
+FROM split WHERE split IN ('validation', 'test')
+"""
+
 SPLIT_PROFILE_SQL = _DELIVERY_TAGGED + _CLEAN_DAYS + """
 SELECT split, CAST(count(*) AS BIGINT) AS rows, min(order_date) AS first_date,
        max(order_date) AS last_date, CAST(sum(late) AS BIGINT) AS positives,
@@ -399,4 +419,6 @@ def oracle_queries() -> dict[str, str]:
         "winsorize_bounds": WINSORIZE_BOUNDS_SQL,
         "impute_medians": IMPUTE_MEDIANS_SQL,
         "standardize_params": STANDARDIZE_PARAMS_SQL,
+        "one_hot_categories": ONE_HOT_CATEGORIES_SQL,
+        "prior_baseline": PRIOR_BASELINE_SQL,
     }
