@@ -239,6 +239,27 @@ UNPIVOT (violations FOR rule IN (missing_value, repeated_order_id, id_not_positi
   quantity_out_of_range, money_out_of_range, discount_above_gross, invalid_sale_date,
   status_outside_domain, blank_category, customer_pattern, contact_pattern))
 """
+VOLUME_ALERT_SQL = _STATES + """,
+t AS (SELECT (SELECT count(*) FROM a) AS rows_a, (SELECT count(*) FROM b) AS rows_b,
+             (SELECT coalesce(sum(revenue_cents), 0) FROM a) AS revenue_a,
+             (SELECT coalesce(sum(revenue_cents), 0) FROM b) AS revenue_b)
+SELECT CAST(rows_a AS BIGINT) AS rows_a, CAST(rows_b AS BIGINT) AS rows_b,
+       CAST(revenue_a AS BIGINT) AS revenue_a, CAST(revenue_b AS BIGINT) AS revenue_b,
+       CAST(revenue_b - revenue_a AS BIGINT) AS revenue_delta,
+       CASE WHEN rows_a <> 0 THEN (rows_b - rows_a) * 100.0 / rows_a END AS row_change_pct,
+       coalesce(abs(CASE WHEN rows_a <> 0 THEN (rows_b - rows_a) * 100.0 / rows_a END) > 30,
+                false) AS alert
+FROM t
+"""
+
+CURRENT_DAILY_REVENUE_SQL = f"""
+WITH latest AS ({LATEST_PER_KEY_SQL})
+SELECT sale_date, category, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(revenue_cents) AS BIGINT) AS revenue_cents,
+       CAST(sum(cost_cents) AS BIGINT) AS cost_cents,
+       CAST(sum(profit_cents) AS BIGINT) AS profit_cents
+FROM latest WHERE status = 'completed' GROUP BY sale_date, category
+"""
 
 _NUM = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 _INF = "[+-]?(inf|infinity)"
@@ -421,4 +442,6 @@ def oracle_queries() -> dict[str, str]:
         "standardize_params": STANDARDIZE_PARAMS_SQL,
         "one_hot_categories": ONE_HOT_CATEGORIES_SQL,
         "prior_baseline": PRIOR_BASELINE_SQL,
+        "volume_alert": VOLUME_ALERT_SQL,
+        "current_daily_revenue": CURRENT_DAILY_REVENUE_SQL,
     }
