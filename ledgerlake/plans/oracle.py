@@ -63,6 +63,31 @@ SELECT strftime(sale_date, '%Y-%m') AS month, CAST(sum(revenue_cents) AS BIGINT)
 FROM (SELECT sale_date, {MONEY} FROM ({EXTRACT_SQL}) e) t GROUP BY 1
 """
 
+
+
+def _half_even(num: str, den: str) -> str:
+    """num / den rounded half to even, in integers (DuckDB's round is half away from zero)."""
+    a, b = f"abs({num})::HUGEINT", f"abs({den})::HUGEINT"
+    q, r = f"({a} // {b})", f"({a} % {b})"
+    rounded = (f"(CASE WHEN 2 * {r} > {b} OR (2 * {r} = {b} AND {q} % 2 = 1) "
+               f"THEN {q} + 1 ELSE {q} END)")
+    return f"(CASE WHEN {den} <> 0 THEN sign({num}) * sign({den}) * {rounded} END)"
+
+
+SALES_KPIS_SQL = f"""
+WITH e AS ({EXTRACT_SQL}),
+t AS (SELECT count(*) AS sales, coalesce(sum(quantity), 0) AS units,
+             coalesce(sum(quantity * unit_price_cents - discount_cents), 0) AS revenue_cents,
+             coalesce(sum(quantity * unit_cost_cents), 0) AS cost_cents FROM e)
+SELECT CAST(sales AS BIGINT) AS sales, CAST(units AS BIGINT) AS units,
+       CAST(revenue_cents AS BIGINT) AS revenue_cents, CAST(cost_cents AS BIGINT) AS cost_cents,
+       CAST(revenue_cents - cost_cents AS BIGINT) AS profit_cents,
+       CAST({_half_even("revenue_cents", "sales")} AS DOUBLE) / 100 AS avg_ticket,
+       CAST({_half_even("(revenue_cents - cost_cents) * 10000", "revenue_cents")} AS DOUBLE) / 100
+         AS margin_pct
+FROM t
+"""
+
 SALES_FILE_GATE_SQL = """
 WITH f AS (
   SELECT s.*, c.product_id IS NOT NULL AS known,
@@ -444,4 +469,5 @@ def oracle_queries() -> dict[str, str]:
         "prior_baseline": PRIOR_BASELINE_SQL,
         "volume_alert": VOLUME_ALERT_SQL,
         "current_daily_revenue": CURRENT_DAILY_REVENUE_SQL,
+        "sales_kpis": SALES_KPIS_SQL,
     }
