@@ -24,7 +24,8 @@ REMEMBERED_WORDS = 800_000
 CHARS_AT_ONCE = 4 << 20
 
 _WHITE = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}"
-_UNEVEN_SPACES = f" [{_WHITE}]|[{_WHITE}] "
+#: Includes U+2581, by which some tokenizers write a space.
+_UNEVEN_SPACES = f" [{_WHITE}]|[{_WHITE}] |\u2581"
 
 
 class WordEncoder:
@@ -44,9 +45,14 @@ class WordEncoder:
         self._ids = np.empty(0, dtype=np.uint32)
         self._ends = np.zeros(1, dtype=np.int64)
 
-    def _encode_plainly(self, texts: list[str]) -> list[list[int]]:
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        """Ids of whole texts."""
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of words, each with the space before it unless it opens its text."""
+        return self._encode_texts(words)
+
     def _numbers_of(self, words: list[str]) -> np.ndarray:
         """The number of each word in the memory, new words being encoded first."""
         if len(self._known) > REMEMBERED_WORDS:
@@ -54,7 +60,7 @@ class WordEncoder:
         known = self._known
         new = [w for w in words if w not in known]
         if new:
-            found = self._encode_plainly(new)
+            found = self._encode_words(new)
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
             flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=lengths.sum())
@@ -91,7 +97,7 @@ class WordEncoder:
         if not uneven.any():
             return ids, ends
         rows = np.flatnonzero(uneven)
-        whole = dict(zip(rows.tolist(), self._encode_plainly(texts.take(pa.array(rows)).to_pylist()),
+        whole = dict(zip(rows.tolist(), self._encode_texts(texts.take(pa.array(rows)).to_pylist()),
                          strict=True))
         parts = [np.array(whole[i], dtype=np.uint32) if i in whole else ids[ends[i]:ends[i + 1]]
                  for i in range(len(texts))]
