@@ -12,9 +12,12 @@ TRAINING_DOCUMENTS = 20_000
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                     text_col: str = "text", limit: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Up to ``limit`` labelled documents, chosen by a hash of their id; label columns keep their names."""
+    """Up to ``limit`` labelled documents, chosen by a hash of their id; label columns keep their names.
+
+    The chosen ids are few whatever the corpus, so they go to the texts, not the texts to them.
+    """
     chosen = labels.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(limit)
-    return docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text")).join(chosen, id_col)
+    return docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(chosen), id_col)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
