@@ -44,7 +44,12 @@ class PieceModel:
         self.ids = {pieces.id_to_piece(i): i for i in numbers if i not in special and i not in octets}
         self._scores = {p: pieces.get_score(i) for p, i in self.ids.items()}
         self._octets = [pieces.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
-        self._longest = max(map(len, self.ids))
+        # The lengths of pieces by their last three characters, longest first.
+        self._lengths: dict[str, list[int]] = {}
+        for piece in sorted(self.ids, key=len, reverse=True):
+            own = self._lengths.setdefault(piece[-3:], [])
+            if len(piece) > 2 and len(piece) not in own:
+                own.append(len(piece))
         if any(SPACE in p.lstrip(SPACE) for p in self.ids) or len(octets) != 256:
             raise ValueError("a model with byte fallback whose pieces stay within words is needed")
         self._texts = [b"" if i in special else bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if i in octets
@@ -64,11 +69,12 @@ class PieceModel:
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves the two pieces as they are; ``left`` is empty at the start of a word."""
         known = self._apart.get((left, right))
         if known is None:
             if len(self._apart) > REMEMBERED_PAIRS:
                 self._apart.clear()
-            known = self._apart[left, right] = self.merge(left + right) == [left, right]
+            known = self._apart[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return known
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -77,7 +83,9 @@ class PieceModel:
         lasts = [""]  # the last piece of each prefix of the current word
         before = ""
         for word in sorted(set(words)):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            while before.startswith(word[shared:shared + 1], shared) and shared < min(len(before), len(word)):
+                shared += 1
             del lasts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 lasts.append(self._last_piece(word, end, lasts))
@@ -93,10 +101,10 @@ class PieceModel:
         return [found[w] for w in words]
 
     def _last_piece(self, word: str, end: int, lasts: list[str]) -> str:
-        for start in range(max(0, end - self._longest), end - 1):
-            piece = word[start:end]
-            if piece in self.ids and (self._stay_apart(lasts[start], piece) if start
-                                      else self.merge(piece) == [piece]):
+        lengths = self._lengths.get(word[max(0, end - 3):end], ())
+        for length in (*lengths, 2):
+            start = end - length
+            if start >= 0 and (piece := word[start:end]) in self.ids and self._stay_apart(lasts[start], piece):
                 return piece
         return word[end - 1]
 

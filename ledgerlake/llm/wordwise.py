@@ -13,13 +13,14 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words a worker remembers; beyond that it starts afresh. Only speed depends on it.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
 #: Characters of text encoded at a time (one longer text is encoded alone).
 CHARS_AT_ONCE = 4 << 20
 
@@ -63,7 +64,7 @@ class WordEncoder:
             found = self._encode_words(new)
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=lengths.sum())
+            flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=lengths.sum())
             self._ids = np.concatenate([self._ids, flat])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
         return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
