@@ -84,7 +84,9 @@ class PieceModel:
         before = ""
         for word in sorted(set(words)):
             shared = 0
-            while before.startswith(word[shared:shared + 1], shared) and shared < min(len(before), len(word)):
+            for a, b in zip(before, word, strict=False):
+                if a != b:
+                    break
                 shared += 1
             del lasts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
