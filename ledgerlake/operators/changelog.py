@@ -60,7 +60,7 @@ def event_rules() -> list[Rule]:
             "discount_cents"]
     above = F.lit(False)
     for name in ints:
-        above = above | (F.abs(c(name)) > INTEGER_LIMIT)
+        above = above | ~c(name).between(-INTEGER_LIMIT, INTEGER_LIMIT)
     return [
         Rule("missing_value", any_null(EVENT_COLUMNS)),
         Rule("integer_above_limit", _when_present(ints, above)),

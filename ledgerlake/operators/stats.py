@@ -6,7 +6,8 @@ aggregation buffer. Here each requested rank is first bracketed with
 below the bracket are counted exactly, and only rows inside a bracket are
 brought to the driver once the bracket holds at most ``max_collect`` rows.
 Each refinement shrinks a bracket by roughly accuracy / 4, so a handful of
-passes suffice at any size.
+passes suffice at any size. A bracket excludes its ends: a value that the
+counts show to be the answer is taken at once, however many rows repeat it.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ def _inside(lo, hi):
     v = F.col("v")
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (v >= F.lit(lo))
+        cond = cond & (v > F.lit(lo))
     if hi is not None:
-        cond = cond & (v <= F.lit(hi))
+        cond = cond & (v < F.lit(hi))
     return cond
 
 
@@ -62,9 +63,9 @@ def order_statistics(values: DataFrame, wanted: dict, *, max_collect: int = MAX_
             for (g, k), (lo, hi, below, _) in small.items():
                 v = rows.loc[rows["g"] == g, "v"]
                 if lo is not None:
-                    v = v[v >= lo]
+                    v = v[v > lo]
                 if hi is not None:
-                    v = v[v <= hi]
+                    v = v[v < hi]
                 ordered = v.sort_values(kind="stable").to_numpy()
                 value = ordered[k - below]
                 result[(g, k)] = value.item() if hasattr(value, "item") else value
@@ -81,26 +82,29 @@ def order_statistics(values: DataFrame, wanted: dict, *, max_collect: int = MAX_
             sel = (F.col("g") == F.lit(g)) & _inside(lo, hi)
             aggs.append(F.percentile_approx(F.when(sel, F.col("v")), fr, accuracy).alias(f"q{i}"))
         approx = base.agg(*aggs).first()
-        new_bounds = {}
-        for i, key in enumerate(keys):
-            lo, hi, below, inside = state[key]
-            qlo, qhi = approx[f"q{i}"]
-            f = (key[1] - below) / max(inside - 1, 1)
-            new_bounds[key] = (lo if f - 2.0 / accuracy <= 0 else qlo,
-                               hi if f + 2.0 / accuracy >= 1 else qhi)
         counts = []
-        for i, key in enumerate(keys):
-            lo, hi, _, _ = state[key]
-            nlo, nhi = new_bounds[key]
-            g = F.col("g") == F.lit(key[0])
-            skipped = g & _inside(lo, hi) & ((F.col("v") < F.lit(nlo)) if nlo is not None
-                                             else F.lit(False))
-            counts += [F.count_if(skipped).alias(f"b{i}"),
-                       F.count_if(g & _inside(nlo, nhi)).alias(f"n{i}")]
+        for i, (g, k) in enumerate(keys):
+            inside = (F.col("g") == F.lit(g)) & _inside(*state[(g, k)][:2])
+            qlo, qhi = (F.lit(q) for q in approx[f"q{i}"])
+            counts += [F.count_if(inside & (F.col("v") < qlo)).alias(f"a{i}"),
+                       F.count_if(inside & (F.col("v") <= qlo)).alias(f"b{i}"),
+                       F.count_if(inside & (F.col("v") < qhi)).alias(f"c{i}"),
+                       F.count_if(inside & (F.col("v") <= qhi)).alias(f"d{i}")]
         got = base.agg(*counts).first()
         for i, key in enumerate(keys):
-            nlo, nhi = new_bounds[key]
-            state[key] = [nlo, nhi, state[key][2] + got[f"b{i}"], got[f"n{i}"]]
+            lo, hi, below, inside = state[key]
+            qlo, qhi = approx[f"q{i}"]
+            under_lo, upto_lo, under_hi, upto_hi = (got[f"{x}{i}"] for x in "abcd")
+            rank = key[1] - below
+            if under_lo <= rank < upto_lo or under_hi <= rank < upto_hi:
+                result[key] = qlo if rank < upto_lo else qhi
+                del state[key]
+            elif rank < under_lo:
+                state[key] = [lo, qlo, below, under_lo]
+            elif rank < under_hi:
+                state[key] = [qlo, qhi, below + upto_lo, under_hi - upto_lo]
+            else:
+                state[key] = [qhi, hi, below + upto_hi, inside - upto_hi]
     return result
 
 

@@ -25,13 +25,12 @@ from ledgerlake.operators.stats import interpolated_quantiles
 from ledgerlake.plans.delivery import CATEGORICAL, FEATURES
 
 LOWER_Q, UPPER_Q = 0.01, 0.99
-MAX_CATEGORIES = 1_000
 THRESHOLD = 0.5
 ROWS_PER_FIT_PARTITION = 200_000
 
 
 class FitFailed(ValueError):
-    """A feature cannot be fitted (no non-null training value, too many categories)."""
+    """A feature cannot be fitted (no non-null training value)."""
 
 
 @dataclass
@@ -108,10 +107,7 @@ def fit_categories(train: DataFrame) -> dict:
     """Sorted distinct values of each categorical feature (null read as 'unknown')."""
     out = {}
     for c in CATEGORICAL:
-        values = train.select(F.coalesce(F.col(c), F.lit("unknown")).alias("v")).distinct() \
-            .limit(MAX_CATEGORIES + 1).collect()
-        if len(values) > MAX_CATEGORIES:
-            raise FitFailed(f"{c} has more than {MAX_CATEGORIES} categories")
+        values = train.select(F.coalesce(F.col(c), F.lit("unknown")).alias("v")).distinct().collect()
         out[c] = sorted(r["v"] for r in values)
     return out
 
@@ -299,7 +295,7 @@ def exact_auc(scores: DataFrame, groups: list[str], buckets: int = 256) -> DataF
     agg = ranked.groupBy(*groups).agg(F.sum(contrib).alias("_w"), F.sum("pos").alias("_p"),
                                       F.sum("neg").alias("_n"))
     return agg.select(*groups, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                                      F.col("_w") / (F.col("_p") * F.col("_n"))).alias("auc"))
+                                      F.col("_w") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
 
 
 def evaluation_table(scores: DataFrame) -> DataFrame:

@@ -214,7 +214,7 @@ class GovernedStore:
             broken = {k: v for k, v in counts.items() if v}
             if broken:
                 raise PublicationRefused(f"source rules broken: {broken}")
-            version = f"v{len(self.catalog()) + 1:04d}"
+            version = self._next_version()
             vdir = self._vdir(version)
             published = minimize(extract, self.keys)
             published.write.mode("errorifexists").option("maxRecordsPerFile", 1_000_000) \
@@ -257,6 +257,17 @@ class GovernedStore:
         self.audit.append(role, "publish", "ok", {**details, "version": version})
         return version
 
+    def _next_version(self) -> str:
+        """The first free name after the published versions; one that died half-way keeps its own."""
+        number = len(self.catalog()) + 1
+        while True:
+            version = f"v{number:04d}"
+            try:
+                self.spark.read.format("binaryFile").load(self._vdir(version))
+            except AnalysisException:
+                return version
+            number += 1
+
     def _file_list(self, vdir: str) -> list[dict]:
         """Hashes of the version's data, raw copy and metadata files (one row per file)."""
         try:

@@ -41,6 +41,10 @@ class RunFailed(RuntimeError):
     """A run was refused or its page broke a rule; the committed state is unchanged."""
 
 
+class PageRejected(RunFailed):
+    """A page broke a quality rule: the log, not the run, has to be mended."""
+
+
 class IncrementalLoader:
     """Fact, daily summary, cursor and run history kept under one folder."""
 
@@ -60,6 +64,8 @@ class IncrementalLoader:
         self._gen = gen
         self._cursor = self._initial if gen is None else int(
             files.read_json_records(self.spark, f"{gen}/manifest")[0]["cursor"])
+        # A restarted loader goes on counting where the stored runs end.
+        self._runs = max(self._runs, self.runs().agg(F.max("run_no")).first()[0] or 0)
 
     @property
     def cursor(self) -> int:
@@ -94,7 +100,12 @@ class IncrementalLoader:
             .coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def run(self, events: DataFrame, limit: int = 100, after: int | None = None) -> dict:
-        """One run; returns its record. Raises ``RunFailed`` after recording a failed run."""
+        """One run; returns its record.
+
+        A failed run is recorded and raises: ``PageRejected`` for a page that
+        breaks a rule, ``RunFailed`` for a refused start, and any technical
+        error as it came.
+        """
         if self._gen is None and self._runs == 0:
             self._refresh()
         started = time.time()
@@ -118,7 +129,7 @@ class IncrementalLoader:
                 counts = collect_counts(cl.event_log_gate(page))
                 if any(counts.values()):
                     broken = {k: v for k, v in counts.items() if v}
-                    raise RunFailed(f"page breaks rules: {broken}")
+                    raise PageRejected(f"page breaks rules: {broken}")
                 latest = cl.latest_per_key(page).persist(StorageLevel.MEMORY_AND_DISK)
                 previous = self.fact()
                 if previous is None:
@@ -143,9 +154,7 @@ class IncrementalLoader:
             self._record(**base, ended_at=_ts(time.time()), status="failed", events_read=0,
                          orders_changed=0, duration_seconds=time.time() - started,
                          error=str(exc)[:500])
-            if isinstance(exc, RunFailed):
-                raise
-            raise RunFailed(str(exc)) from exc
+            raise
         self._gen, self._cursor = gen, new_cursor
         self._record(**base, ended_at=_ts(time.time()), status="success",
                      events_read=stats["n"], orders_changed=changed, cursor_after=new_cursor,
@@ -170,7 +179,7 @@ class IncrementalLoader:
         counts = collect_counts(cl.event_log_gate(batch))
         broken = {k: v for k, v in counts.items() if v}
         if broken:
-            raise RunFailed(f"batch {tag} breaks rules: {broken}")
+            raise PageRejected(f"batch {tag} breaks rules: {broken}")
         latest = cl.latest_per_key(batch).persist(StorageLevel.MEMORY_AND_DISK)
         merged = cl.versioned_upsert(self.fact(), latest)
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("event_seq").alias("last")).first()
@@ -196,7 +205,7 @@ class IncrementalLoader:
         files.write_json_frame(cl.state_kpis(fact, self._cursor), f"{gen}/export/state_json")
 
     def catch_up(self, events: DataFrame, limit: int = cl.MAX_LIMIT) -> int:
-        """Run until the cursor reaches the log's top or a run fails; returns runs made."""
+        """Run until the cursor reaches the log's top or a page is rejected; returns runs made."""
         self._refresh()
         made = 0
         top = cl.high_water_mark(events).first()["top"]
@@ -204,7 +213,7 @@ class IncrementalLoader:
             made += 1
             try:
                 self.run(events, limit)
-            except RunFailed:
+            except PageRejected:
                 break
         return made
 
@@ -246,12 +255,10 @@ class IncrementalLoader:
                 from ledgerlake.operators.stats import kth_value
                 edge = kth_value(pending, "event_seq", bad_page * limit - 1)
                 pending = pending.where(F.col("event_seq") <= F.lit(edge))
-        if self.spark.sparkContext.getCheckpointDir():
-            pending = pending.checkpoint()
+        pending = pending.checkpoint()
         paged = consecutive_numbers(pending, "event_seq", start=0, out="_pos") \
             .withColumn("_page", F.floor(F.col("_pos") / F.lit(limit)).cast("bigint"))
-        if self.spark.sparkContext.getCheckpointDir():
-            paged = paged.checkpoint()
+        paged = paged.checkpoint()
         repeated = paged.groupBy("_page", "event_seq").agg(F.count(F.lit(1)).alias("_n")) \
             .where(F.col("_n") > 1).agg(F.min("_page")).first()[0]
         candidates = [p for p in (bad_page, repeated) if p is not None]
@@ -261,8 +268,7 @@ class IncrementalLoader:
             F.count(F.lit(1)).alias("events_read"),
             F.countDistinct("order_id").alias("orders_changed"),
             F.max("event_seq").alias("cursor_after"))
-        if self.spark.sparkContext.getCheckpointDir():
-            pages = pages.checkpoint()
+        pages = pages.checkpoint()
         # Only the page count and the last cursor reach the driver.
         summary = pages.agg(F.count(F.lit(1)).alias("k"), F.max("cursor_after").alias("c")).first()
         good_pages, cursor = summary["k"], summary["c"] if summary["c"] is not None else before
@@ -318,7 +324,7 @@ def _caught_up(spark: SparkSession, tables_dir: str, limit: int = cl.MAX_LIMIT):
     from ledgerlake.session import work_dir
     events = _events(spark, tables_dir)
     loader = IncrementalLoader(spark, work_dir(spark, "incremental"))
-    loader.catch_up(events, limit)
+    loader.backfill(events, limit)
     return loader, events
 
 
@@ -359,7 +365,7 @@ def replay_job(spark: SparkSession, tables_dir: str, from_seq: int = 0) -> DataF
     try:
         out = loader.run(events, cl.MAX_LIMIT, after=from_seq)
         row = ("success", out["events_read"], out["orders_changed"], before, out["cursor"])
-    except RunFailed:
+    except PageRejected:
         row = ("failed", 0, 0, before, None)
     return spark.createDataFrame([row], schema)
 
@@ -367,13 +373,13 @@ def replay_job(spark: SparkSession, tables_dir: str, from_seq: int = 0) -> DataF
 @table_job
 def incremental_load_job(spark: SparkSession, tables_dir: str, after: int = 0,
                          limit: int = 100) -> DataFrame:
-    """One run from an empty fact; a failed run returns no rows."""
+    """One run from an empty fact; a page that breaks a rule leaves it empty."""
     from ledgerlake.session import work_dir
     events = _events(spark, tables_dir)
     loader = IncrementalLoader(spark, work_dir(spark, "incremental-one"), initial_cursor=after)
     try:
         loader.run(events, limit)
-    except RunFailed:
+    except PageRejected:
         return cl.to_fact_rows(events.limit(0))
     return loader.fact()
 
@@ -389,8 +395,9 @@ def high_water_mark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @table_job
-def cursor_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.cursor_page(_events(spark, tables_dir), 0, 100)
+def cursor_page_job(spark: SparkSession, tables_dir: str, after: int = 0,
+                    limit: int = 100) -> DataFrame:
+    return cl.cursor_page(_events(spark, tables_dir), after, limit)
 
 
 @table_job

@@ -22,6 +22,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # Null and empty text stay apart, and quotes, backslashes and line breaks survive.
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": "true",
 }
 
 
@@ -38,7 +42,7 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> No
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``write_csv``; the header must name the schema's columns."""
-    return spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false") \
+    return spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("enforceSchema", "false") \
         .option("mode", "FAILFAST").schema(schema).csv(path)
 
 

@@ -74,3 +74,12 @@ def test_fingerprints_ignore_layout(spark, values, parts):
             spark.createDataFrame([(99, "changed")], "a bigint, b string"))
         assert content_fingerprint(changed).first()["fingerprint"] != \
             content_fingerprint(df).first()["fingerprint"]
+
+
+def test_order_statistics_when_one_value_outgrows_the_collect_limit(spark):
+    from ledgerlake.operators.stats import order_statistics
+    values = sorted([d for d in range(7) for _ in range(400)] + [2.5] * 3 + [9.0])
+    frame = spark.createDataFrame([("x", float(v)) for v in values], "g string, v double")
+    ranks = [0, 1, 399, 400, 1199, 1200, 1202, 1203, 1500, 2799, len(values) - 1]
+    got = order_statistics(frame, {"x": ranks}, max_collect=100)
+    assert got == {("x", k): values[k] for k in ranks}

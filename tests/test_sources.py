@@ -69,3 +69,13 @@ def test_file_hashes_detect_changes(spark, workdir):
     spark.range(6).withColumn("id", F.col("id") * 2).write.mode("overwrite").parquet(f"{workdir}/p")
     after = {r.file: r.sha256 for r in files.file_hashes(spark, f"{workdir}/p").collect()}
     assert before and before != after
+
+
+def test_csv_keeps_every_text(spark, workdir):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from ledgerlake.sources.files import read_csv, write_csv
+    texts = [None, "", " ", 'say "no"', "back\\slash", "two\nlines", "a,b", "ends with \\", '"']
+    schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
+    write_csv(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], schema), workdir + "/csv")
+    assert {int(r.a): r.b for r in read_csv(spark, workdir + "/csv", schema).collect()} == dict(enumerate(texts))
