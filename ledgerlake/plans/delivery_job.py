@@ -22,7 +22,7 @@ from ledgerlake.operators.fingerprint import content_fingerprint
 from ledgerlake.operators.stats import ACCURACY
 from ledgerlake.plans import delay_model as dm
 from ledgerlake.plans import delivery as dv
-from ledgerlake.session import ensure_checkpoint_dir, table_job
+from ledgerlake.session import ensure_checkpoint_dir, table_job, work_dir
 from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_table, require_columns
 
@@ -323,13 +323,22 @@ class _Prepared:
 
 @table_job
 def delivery_raw_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlake.session import work_dir
     return snapshot_ingest(spark, _raw(spark, tables_dir), work_dir(spark, "delivery-raw"))
 
 
+def _stored_job(spark: SparkSession, tables_dir: str, *stages: str) -> DeliveryJob:
+    """A delivery job in a fresh folder, run and stored up to the last of ``stages``."""
+    job = DeliveryJob(spark, work_dir(spark, "delivery-job"))
+    job.ingest(_raw(spark, tables_dir))
+    for stage in stages:
+        getattr(job, stage)()
+    return job
+
+
 @table_job
 def delivery_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir)
+    """The stored clean orders; rejected rows and the quality profile are stored beside them."""
+    return _stored_job(spark, tables_dir, "clean")._read("clean", "clean")
 
 
 @table_job
@@ -350,14 +359,14 @@ def delivery_conflicting_ids_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 @table_job
 def temporal_cutoffs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir).checkpoint()
     dv.checked_cutoffs(clean)
     return dv.temporal_cutoffs(clean)
 
 
 @table_job
 def temporal_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.temporal_split(_clean(spark, tables_dir)).select("order_id", "order_date", "split")
+    return dv.temporal_split(_clean(spark, tables_dir).checkpoint()).select("order_id", "order_date", "split")
 
 
 @table_job
@@ -418,14 +427,15 @@ def one_hot_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @table_job
 def feature_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _Prepared(spark, tables_dir).matrix()
+    """The stored model inputs of every split, in the order of the fitted columns."""
+    job = _stored_job(spark, tables_dir, "clean", "split", "features")
+    return job._read("features", "matrix").select("order_id", "split", "late", *job.load_params().columns())
 
 
 @table_job
 def delay_model_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _Prepared(spark, tables_dir)
-    model, _ = dm.train_classifier(p.matrix(), p.params)
-    return dm.coefficients(model, p.params, spark)
+    """The coefficients of the stored model; its validation metrics are stored with it."""
+    return _stored_job(spark, tables_dir, "clean", "split", "features", "train")._read("train", "coefficients")
 
 
 @table_job
@@ -453,13 +463,16 @@ def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @table_job
 def evaluate_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = _Prepared(spark, tables_dir).scores().checkpoint()
-    return dm.evaluation_table(scores)
+    """The stored metrics of model and baseline; the probability of every order is stored with them."""
+    folder = work_dir(spark, "evaluation")
+    _Prepared(spark, tables_dir).scores().write.parquet(f"{folder}/probabilities")
+    table = dm.evaluation_table(spark.read.parquet(f"{folder}/probabilities"))
+    files.write_json_frame(table, f"{folder}/metrics")
+    return spark.read.schema(table.schema).json(f"{folder}/metrics")
 
 
 @table_job
 def _ran_job(spark: SparkSession, tables_dir: str) -> tuple[DeliveryJob, DataFrame]:
-    from ledgerlake.session import work_dir
     job = DeliveryJob(spark, work_dir(spark, "delivery-job"))
     return job, job.run(_raw(spark, tables_dir))
 

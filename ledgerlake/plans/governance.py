@@ -461,6 +461,12 @@ def publish_version_job(spark: SparkSession, tables_dir: str, start: str = "2024
     return spark.read.parquet(f"{store._vdir(version)}/published")
 
 
+@table_job
+def published_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An order-free content identity of the publishable rows, summed where the rows are."""
+    return content_fingerprint(minimize(_source(spark, tables_dir), EXAMPLE_KEYS))
+
+
 @table_job
 def table_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-free identity of the minimised rows: SHA-256 over their sorted row digests."""
