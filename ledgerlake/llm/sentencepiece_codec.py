@@ -15,11 +15,13 @@ from __future__ import annotations
 import functools
 import os
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +54,8 @@ class PieceModel:
                 own.append(len(piece))
         if any(SPACE in p.lstrip(SPACE) for p in self.ids) or len(octets) != 256:
             raise ValueError("a model with byte fallback whose pieces stay within words is needed")
-        self._texts = [b"" if i in special else bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if i in octets
-                       else pieces.id_to_piece(i).replace(SPACE, " ").encode("utf-8") for i in numbers]
+        self._texts = pa.array([b"" if i in special else bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if i in octets
+                                else pieces.id_to_piece(i).replace(SPACE, " ").encode("utf-8") for i in numbers])
         self._apart: dict[tuple[str, str], bool] = {}
 
     def merge(self, word: str) -> list[str]:
@@ -110,10 +112,18 @@ class PieceModel:
                 return piece
         return word[end - 1]
 
+    def decode_each(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:
+        """The UTF-8 texts of ``ids[ends[i]:ends[i + 1]]``, without the space that encoding puts before a text."""
+        pieces = self._texts.take(pa.array(ids))
+        places = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy(), dtype=np.int64))[ends].tolist()
+        octets = memoryview(b"".join(pieces.to_pylist()))
+        for start, end in zip(places, places[1:], strict=False):
+            yield octets[start + (octets[start:start + 1] == b" " and start < end):end]
+
     def decode(self, ids: list[int]) -> str:
-        """The text of ids; the space that encoding puts before every text is taken off again."""
-        octets = b"".join(map(self._texts.__getitem__, ids))
-        return octets.removeprefix(b" ").decode("utf-8", "replace")
+        """The text of ids; bytes that form no character are replaced."""
+        found = next(self.decode_each(np.array(ids, dtype=np.int64), np.array([0, len(ids)])))
+        return str(found, "utf-8", "replace")
 
 
 class PieceEncoder(WordEncoder):
@@ -141,8 +151,10 @@ def piece_encoder(model: bytes) -> PieceEncoder:
 
 def encode_documents(docs: DataFrame, model_path: str, *, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``(doc_id, ids)`` per document; a null or empty text has no ids, other columns are not read.
+    """``(doc_id, ids, text_crc32)`` per document; a null or empty text has no ids, other columns are not read.
 
+    ``text_crc32`` is the checksum of the text that the ids decode to. Decoding
+    happens where the ids are made, so texts pass one Python worker and not two.
     ``model_path`` is read on the driver.
     """
     with open(model_path, "rb") as f:
@@ -154,10 +166,12 @@ def encode_documents(docs: DataFrame, model_path: str, *, id_col: str = "doc_id"
             for run in text_runs(batch.column(1)):
                 ids, ends = encoder.encode(batch.column(1)[run])
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[run], lists], names=["doc_id", "ids"])
+                checks = pa.array([zlib.crc32(t) for t in encoder.model.decode_each(ids, ends)], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[run], lists, checks],
+                                                 names=["doc_id", "ids", "text_crc32"])
 
     rows = docs.select(F.col(id_col).cast("long"), text_col)
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>, text_crc32 long")
 
 
 def decoded_text(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> Column:
@@ -178,5 +192,4 @@ def encoded_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """The SentencePiece ids of every document, with a checksum of the text they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_documents(read_documents(spark, tables_dir), path)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          F.crc32(decoded_text(encoded, path)).alias("text_crc32"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text_crc32")

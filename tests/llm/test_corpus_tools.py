@@ -122,11 +122,12 @@ def test_sentencepiece_agrees_with_the_library(odd, nothing):
     path = tokenizer("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     encoded = sentencepiece_codec.encode_documents(odd, path)
-    got = encoded.select("doc_id", "ids", sentencepiece_codec.decoded_text(encoded, path).alias("text")).collect()
+    got = encoded.select("doc_id", "ids", "text_crc32", sentencepiece_codec.decoded_text(encoded, path).alias("text")).collect()
     assert len(got) == len(ODD_TEXTS)
     for r in got:
         text = ODD_TEXTS[r.doc_id // 3] or ""
         assert r.ids == library.encode(text) and r.text == text.replace("▁", " ")
+        assert r.text_crc32 == zlib.crc32(r.text.encode())
     assert sentencepiece_codec.encode_documents(nothing, path).count() == 0
 
 
