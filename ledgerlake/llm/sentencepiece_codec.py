@@ -116,7 +116,7 @@ class PieceModel:
         """The UTF-8 texts of ``ids[ends[i]:ends[i + 1]]``, without the space that encoding puts before a text."""
         pieces = self._texts.take(pa.array(ids))
         places = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy(), dtype=np.int64))[ends].tolist()
-        octets = memoryview(b"".join(pieces.to_pylist()))
+        octets = memoryview(pieces.buffers()[2] or b"").cast("B")  # the taken texts, end to end
         for start, end in zip(places, places[1:], strict=False):
             yield octets[start + (octets[start:start + 1] == b" " and start < end):end]
 
