@@ -168,3 +168,19 @@ def test_access_decisions(spark):
     got = {r.request_id: r.decision for r in audit.access_decisions(reqs, grants).collect()}
     assert got == {1: "allowed", 2: "denied", 3: "denied", 4: "denied", 5: "denied",
                    6: "allowed"}
+
+
+def test_grant_review_lists_only_disagreements(spark):
+    events = spark.createDataFrame(
+        [("c", 1, "analyst", "query", "ok"), ("c", 2, "analyst", "publish", "ok"),
+         ("c", 3, "analyst", "query", "denied"), ("c", 4, "analyst", "publish", "denied"),
+         ("c", 5, "Analyst", "query", "ok"), ("c", 6, None, "query", "ok"),
+         ("c", 7, "analyst", None, "denied"), ("c", 8, "analyst", "publish", "failed"),
+         ("c", 9, "analyst", "query", None)],
+        "chain_id string, seq long, role string, action string, status string") \
+        .withColumn("event_time", F.lit(None).cast("timestamp"))
+    grants = spark.createDataFrame([("analyst", "query"), ("analyst", "query"), (None, "query")],
+                                   "role string, action string")
+    got = {r.seq: r.finding for r in audit.grant_review(events, grants).collect()}
+    assert got == {2: "ran_without_grant", 3: "denied_despite_grant",
+                   5: "ran_without_grant", 6: "ran_without_grant"}
