@@ -6,6 +6,9 @@ the job's definition independently of its Spark code and serve as tests.
 
 from __future__ import annotations
 
+from ledgerlake.plans.restatement import MONTH_CLOSE_RESTATEMENT_SQL
+from ledgerlake.plans.sales_quarantine import SALES_ROW_QUARANTINE_SQL
+
 # Java's Unicode white space, spelled out for engines whose \s is ASCII only.
 WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -470,4 +473,6 @@ def oracle_queries() -> dict[str, str]:
         "volume_alert": VOLUME_ALERT_SQL,
         "current_daily_revenue": CURRENT_DAILY_REVENUE_SQL,
         "sales_kpis": SALES_KPIS_SQL,
+        "month_close_restatement": MONTH_CLOSE_RESTATEMENT_SQL,
+        "sales_load_row_quarantine": SALES_ROW_QUARANTINE_SQL,
     }
