@@ -95,11 +95,11 @@ def event_log_gate(events: DataFrame) -> DataFrame:
         .coalesce(1).sortWithinPartitions("_o").drop("_o")
 
 
-def to_fact_rows(images: DataFrame) -> DataFrame:
-    """Typed fact rows: ISO date, normalised category, money figures."""
+def to_fact_rows(images: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed fact rows: ISO date, normalised category, money figures; ``keep`` names further columns."""
     typed = images.withColumns({"sale_date": iso_date(F.col("sale_date")),
                                 "category": normalize_label(F.col("category"))})
-    return with_money_metrics(typed).select(*FACT_COLUMNS)
+    return with_money_metrics(typed).select(*FACT_COLUMNS, *(keep or []))
 
 
 def latest_per_key(events: DataFrame, key: str = "order_id", seq: str = "event_seq") -> DataFrame:

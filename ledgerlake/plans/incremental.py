@@ -16,13 +16,13 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from ledgerlake.operators import changelog as cl
-from ledgerlake.operators.rules import collect_counts
+from ledgerlake.operators.rules import Rule, collect_counts, reasons
 from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_table, require_columns
 from ledgerlake.session import table_job
@@ -308,6 +308,70 @@ class IncrementalLoader:
             self._export(self._gen)
         return good_pages + (first_bad is not None)
 
+    def catch_up_past_defects(self, events: DataFrame, limit: int = 100) -> int:
+        """Merge every clean page after the cursor and set failing pages aside; returns the pages read.
+
+        A page with one rule-breaking event is kept out whole and the cursor
+        still moves past it. Its events are stored with the rules they broke, in
+        the same commit as fact, summary and cursor, so a restart reads neither
+        clean nor failing pages again. A repeated sequence number fails every
+        page that it occurs on.
+        """
+        from ledgerlake.operators.stats import consecutive_numbers
+        self._refresh()
+        require_columns(events, cl.EVENT_COLUMNS)
+        cl.check_page_args(self._cursor, limit)
+        started, before = time.time(), self._cursor
+        pending = events.where(F.col("event_seq") > F.lit(before))
+        repeated = pending.groupBy("event_seq").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
+            .select("event_seq", F.lit(True).alias("_repeated"))
+        rules = [*cl.event_rules(), Rule("repeated_seq", F.col("_repeated"))]
+        judged = pending.join(repeated, "event_seq", "left").select(*cl.EVENT_COLUMNS, reasons(rules).alias("reasons"))
+        page = F.floor(F.col("_pos") / F.lit(limit)).cast("bigint")
+        # A window holds one page, so at most ``limit`` events.
+        clean = F.max("reasons").over(Window.partitionBy("page")) == ""
+        paged = consecutive_numbers(judged.checkpoint(), "event_seq", start=0, out="_pos") \
+            .withColumn("page", page).drop("_pos").withColumn("clean", clean).checkpoint()
+        pages = paged.groupBy("page", "clean").agg(
+            F.count(F.lit(1)).alias("read"), F.countDistinct("order_id").alias("orders"),
+            F.max("event_seq").alias("cursor_after")).checkpoint()
+        total = pages.agg(F.count(F.lit(1)).alias("pages"), F.max("cursor_after").alias("cursor")).first()
+        if not total["pages"]:
+            return 0
+        gen = files.new_generation(self.state_root)
+        latest = cl.latest_per_key(paged.where("clean").select(*cl.EVENT_COLUMNS))
+        cl.versioned_upsert(self.fact(), latest).drop("action").write.parquet(f"{gen}/fact")
+        cl.daily_summary(self.spark.read.parquet(f"{gen}/fact")).write.parquet(f"{gen}/summary")
+        paged.where("NOT clean").drop("clean").write.parquet(f"{gen}/set_aside")
+        files.write_json_records(self.spark, [{"cursor": total["cursor"], "pages": total["pages"]}],
+                                 f"{gen}/manifest")
+        first_run, ended = self._runs + 1, time.time()
+        previous = pages.select((F.col("page") + 1).alias("page"), F.col("cursor_after").alias("cursor_before"))
+        none = F.lit(0).cast("bigint")
+        pages.join(previous, "page", "left").select(
+            (F.col("page") + first_run).alias("run_no"),
+            F.concat(F.lit(uuid.uuid4().hex + "-"), F.col("page").cast("string")).alias("run_id"),
+            F.lit(_ts(started)).alias("started_at"), F.lit(_ts(ended)).alias("ended_at"),
+            F.when(F.col("clean"), "success").otherwise("failed").alias("status"),
+            F.lit(1).cast("bigint").alias("attempts"),
+            F.when(F.col("clean"), F.col("read")).otherwise(none).alias("events_read"),
+            F.when(F.col("clean"), F.col("orders")).otherwise(none).alias("orders_changed"),
+            F.coalesce("cursor_before", F.lit(before)).cast("bigint").alias("cursor_before"), "cursor_after",
+            (F.lit(total["cursor"]) - F.col("cursor_after")).alias("backlog"),
+            F.lit(ended - started).alias("duration_seconds"),
+            F.when(~F.col("clean"), "page set aside").alias("error")).write.mode("append").parquet(self.runs_path)
+        self._gen, self._cursor = gen, total["cursor"]
+        self._runs += total["pages"]
+        self._export(gen)
+        return total["pages"]
+
+    def set_aside(self) -> DataFrame | None:
+        """All events kept out by ``catch_up_past_defects``, with their page and the rules they broke."""
+        try:
+            return self.spark.read.parquet(f"{self.state_root}/*/set_aside")
+        except AnalysisException:  # no such run yet
+            return None
+
 
 def _ts(seconds: float):
     import datetime as dt
@@ -480,3 +544,13 @@ def incremental_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader = IncrementalLoader(spark, work_dir(spark, "incremental-backfill"))
     loader.backfill(events, cl.MAX_LIMIT)
     return loader.fact_or_empty(events)
+
+
+@table_job
+def catch_up_from_clean_pages_job(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """The order fact from all clean pages of the change log; failing pages are set aside."""
+    from ledgerlake.session import work_dir
+    events = _events(spark, tables_dir)
+    loader = IncrementalLoader(spark, work_dir(spark, "incremental-clean-pages"))
+    loader.catch_up_past_defects(events, limit)
+    return loader.fact_or_empty(events)
