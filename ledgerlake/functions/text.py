@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from ledgerlake.session import with_known_size
+
 # Leading or trailing Unicode white space (tabs and no-break spaces included).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
@@ -59,9 +61,6 @@ def fold_text(col: Column) -> Column:
     return _FOLD_UDF(col)
 
 
-MAX_FOLD_VALUES = 100_000
-
-
 def fold_mapping(values: Column, source: DataFrame) -> DataFrame:
     """Distinct values of a column and their folded form, as a DataFrame (raw, folded).
 
@@ -76,19 +75,14 @@ def with_folded(df: DataFrame, columns: dict, source: DataFrame | None = None) -
     """Add folded copies of text columns: ``{source column: output column}``.
 
     The distinct spellings (read from ``source``, default ``df``) are folded
-    once. Up to ``MAX_FOLD_VALUES`` of them come back as a small broadcast
-    lookup (a proven size bound); beyond that the lookup stays distributed
-    and is joined by shuffle.
+    once and stored as a lookup, whose measured size decides how it is joined.
     """
     source = source if source is not None else df
     union = None
     for col_name in columns:
         part = source.select(F.col(col_name).alias("_v"))
         union = part if union is None else union.unionByName(part)
-    mapping = fold_mapping(F.col("_v"), union)
-    pairs = mapping.limit(MAX_FOLD_VALUES + 1).collect()
-    if len(pairs) <= MAX_FOLD_VALUES:
-        mapping = F.broadcast(df.sparkSession.createDataFrame(pairs, mapping.schema))
+    mapping = with_known_size(fold_mapping(F.col("_v"), union), "folded-spellings")
     out = df
     for src, dst in columns.items():
         m = mapping.select(F.col("raw").alias(f"_raw_{dst}"), F.col("folded").alias(dst))

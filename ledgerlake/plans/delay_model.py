@@ -26,7 +26,6 @@ from ledgerlake.plans.delivery import CATEGORICAL, FEATURES
 
 LOWER_Q, UPPER_Q = 0.01, 0.99
 THRESHOLD = 0.5
-ROWS_PER_FIT_PARTITION = 200_000
 
 
 class FitFailed(ValueError):
@@ -208,14 +207,11 @@ def train_classifier(matrix: DataFrame, params: FeatureParams) -> tuple[Pipeline
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=2000, tol=1e-11)
     # The optimiser makes one pass per iteration: keep the assembled rows cached,
-    # in partitions of about ROWS_PER_FIT_PARTITION rows so that an iteration
-    # is not dominated by scheduling many tiny tasks.
+    # in partitions of the size that adaptive execution aims at, so that an
+    # iteration is not dominated by scheduling many tiny tasks.
     data = assembler.transform(train.withColumn("label", F.col("late").cast("double"))) \
         .select("features", "label")
-    wanted = max(1, -(-n // ROWS_PER_FIT_PARTITION))
-    if wanted < data.rdd.getNumPartitions():
-        data = data.coalesce(wanted)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     model = lr.fit(data)
     data.unpersist()
     return model, n

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -100,6 +100,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def with_known_size(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored in the shared folder and read again, so that the planner knows its size.
+
+    For lookups distilled from large tables: a join with one is a broadcast if
+    the measured size allows that, and a shuffle otherwise.
+    """
+    path = work_dir(df.sparkSession, name) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_job(func):
     """Mark a ``(spark, tables_dir, ...)`` job: UTC time, ANSI arithmetic and a checkpoint folder.
 
