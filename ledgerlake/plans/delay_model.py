@@ -207,8 +207,7 @@ def train_classifier(matrix: DataFrame, params: FeatureParams) -> tuple[Pipeline
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=2000, tol=1e-11)
     # The optimiser makes one pass per iteration: keep the assembled rows cached,
-    # in partitions of the size that adaptive execution aims at, so that an
-    # iteration is not dominated by scheduling many tiny tasks.
+    # spread evenly over the session's shuffle partitions.
     data = assembler.transform(train.withColumn("label", F.col("late").cast("double"))) \
         .select("features", "label")
     data = data.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
