@@ -1,12 +1,12 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation learned from a bounded sample (Gong and Lazebnik's iterative
-quantisation) turns every vector into a balanced binary code whose bits differ
-in proportion to the angle between vectors. Each table indexes the codes by
-some of their bits; vectors that meet in a table are compared with their
-original numbers. The number of tables follows from the wanted recall: two
-vectors just similar enough must meet at least once with that probability, and
-closer ones meet almost surely.
+Rotations learned from a bounded sample (Gong and Lazebnik's iterative
+quantisation) turn every vector into a balanced binary code whose bits differ
+in proportion to the angle between vectors. Each table indexes the vectors by
+bits of its own, which no other table reads; vectors that meet in a table are
+compared with their original numbers. The number of tables follows from the
+wanted recall: two vectors just similar enough must meet at least once with
+that probability, and closer ones meet almost surely.
 
 Equal vectors are one entry of the index. A bucket that still holds many is
 split into blocks, and every pair of blocks is a task of its own, so no bucket
@@ -30,62 +30,81 @@ from ledgerlake.sources.tables import read_table
 
 LEAST_COSINE = 0.9
 RECALL = 0.97
-#: Vectors the rotation is learned from.
+#: Vectors the rotations are learned from, and made-up neighbours their recall is measured with.
 SAMPLE = 10_000
 ROTATION_STEPS = 30
-CODE_BITS = 64
+#: Directions learned together; wider vectors are seen through random subspaces of this width.
+ROTATION_BITS = 64
 #: Vectors a bucket should hold on average; sets how many bits a table reads.
 BUCKET_VECTORS = 32
 #: Vectors compared with each other at a time.
 BLOCK = 1000
 
 
-def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, seed: int = 0) -> np.ndarray:
-    """A ``dimension x bits`` projection whose signs are balanced codes of the given unit vectors.
+def learn_rotation(vectors: np.ndarray, rng: np.random.Generator, steps: int = ROTATION_STEPS) -> np.ndarray:
+    """Orthogonal directions, one per column, whose signs are balanced codes of the given unit vectors.
 
-    Vectors shorter than ``bits`` get several rotations side by side.
+    Every call starts from a random rotation; without ``steps`` it stays random.
     """
-    rng = np.random.default_rng(seed)
     dim = vectors.shape[1]
-    parts = []
-    while sum(p.shape[1] for p in parts) < bits:
-        width = min(dim, bits - sum(p.shape[1] for p in parts))
-        if len(vectors) > 1:
-            _, axes = np.linalg.eigh(vectors.T @ vectors)
-            basis = axes[:, ::-1][:, :width]
-        else:
-            basis = np.eye(dim)[:, :width]
-        projected = vectors @ basis
-        turn = np.linalg.qr(rng.standard_normal((width, width)))[0]
-        for _ in range(ROTATION_STEPS if len(vectors) > 1 else 0):
-            signs = np.where(projected @ turn >= 0, 1.0, -1.0)
-            u, _, v = np.linalg.svd(signs.T @ projected)
-            turn = (u @ v).T
-        parts.append(basis @ turn)
-    return np.hstack(parts)
-
-
-def plan_tables(count: int, cosine: float = LEAST_COSINE, recall: float = RECALL,
-                bits: int = CODE_BITS, seed: int = 0) -> np.ndarray:
-    """The code bits that each table reads, one row per table.
-
-    Tables take disjoint slices of the code; once it is used up, its bits are
-    shuffled and sliced again.
-    """
-    width = min(bits // 2, max(4, math.ceil(math.log2(max(count, 2) / BUCKET_VECTORS))))
+    basis = np.linalg.qr(rng.standard_normal((dim, min(dim, ROTATION_BITS))))[0]
+    projected = vectors @ basis
+    turn = np.eye(basis.shape[1])
+    for _ in range(steps if len(vectors) > 1 else 0):
+        signs = np.where(projected @ turn >= 0, 1.0, -1.0)
+        u, _, v = np.linalg.svd(signs.T @ projected)
+        turn = (u @ v).T
+    return basis @ turn
+
+
+def plan_tables(count: int, cosine: float = LEAST_COSINE, recall: float = RECALL) -> tuple[int, int]:
+    """How many bits a table reads, and how many tables independent bits need for the wanted recall."""
+    width = min(32, max(4, math.ceil(math.log2(max(count, 2) / BUCKET_VECTORS))))
     meet = (1 - math.acos(min(cosine, 1 - 1e-6)) / math.pi) ** width
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - meet))
-    rng = np.random.default_rng(seed)
-    rows: list[np.ndarray] = []
-    while len(rows) < tables:
-        order = rng.permutation(bits) if rows else np.arange(bits)
-        rows += [order[i:i + width] for i in range(0, bits - width + 1, width)]
-    return np.array(rows[:tables])
+    return width, math.ceil(math.log(1 - recall) / math.log(1 - meet))
+
 
+def _neighbours(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """For each unit vector another one at exactly ``cosine``, in a random direction."""
+    aside = rng.standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    return cosine * vectors + math.sqrt(1 - min(1.0, cosine * cosine)) * aside
 
-def _keys(vectors: np.ndarray, rotation: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    signs = vectors @ rotation >= 0
-    return np.stack([signs[:, t] @ (1 << np.arange(len(t), dtype=np.int64)) for t in tables], axis=1)
+
+def learn_tables(vectors: np.ndarray, count: int, cosine: float = LEAST_COSINE, recall: float = RECALL,
+                 seed: int = 0) -> np.ndarray:
+    """The directions whose signs each table reads, as ``tables x dimension x bits``, for ``count`` vectors.
+
+    ``vectors`` is a sample of them. Rotations learned from few dimensions
+    resemble each other, so that their tables miss the same pairs. Random
+    rotations are therefore added until made-up neighbours at ``cosine`` meet
+    as often as wanted.
+    """
+    rng = np.random.default_rng(seed)
+    width, planned = plan_tables(count, cosine, recall)
+    # Recall is measured on vectors that no rotation was learned from.
+    vectors, known = vectors[::2], vectors[1::2]
+    known = known if len(known) else rng.standard_normal((SAMPLE, vectors.shape[1]))
+    first = known[rng.integers(len(known), size=SAMPLE)]
+    first = first / np.linalg.norm(first, axis=1, keepdims=True)
+    second = _neighbours(first, cosine, rng)
+    met = np.zeros(SAMPLE, dtype=bool)
+    tables: list[np.ndarray] = []
+    unread = np.empty((vectors.shape[1], 0))
+    while len(tables) < planned or met.mean() < recall:
+        while unread.shape[1] < width:
+            steps = ROTATION_STEPS if len(tables) < planned else 0
+            unread = np.hstack([unread, learn_rotation(vectors, rng, steps)])
+        table, unread = unread[:, :width], unread[:, width:]
+        met |= ((first @ table >= 0) == (second @ table >= 0)).all(axis=1)
+        tables.append(table)
+    return np.stack(tables)
+
+
+def _keys(vectors: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    places = 1 << np.arange(tables.shape[2], dtype=np.int64)
+    return np.stack([(vectors @ table >= 0) @ places for table in tables], axis=1)
 
 
 def _links(a: pd.DataFrame, b: pd.DataFrame, table: int, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -132,17 +151,15 @@ def link_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
 
     sizes = {r["dim"]: r["n"] for r in classes.groupBy(F.size("vector").alias("dim"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    tables = plan_tables(total, cosine, recall)
     sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("unit").toPandas()["unit"]
-    rotations = {dim: learn_rotation(np.stack(own) if (own := [v for v in sample if len(v) == dim])
-                                     else np.empty((0, dim))) for dim in sizes}
+    tables = {dim: learn_tables(np.stack(own) if (own := [v for v in sample if len(v) == dim])
+                                else np.empty((0, dim)), count, cosine, recall) for dim, count in sizes.items()}
 
     def index(source: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in source:
             for dim, own in frame.groupby(frame["unit"].map(len)):
-                keys = _keys(np.stack(own["unit"]), rotations[dim], tables)
-                for t in range(len(tables)):
+                keys = _keys(np.stack(own["unit"]), tables[dim])
+                for t in range(keys.shape[1]):
                     yield pd.DataFrame({"dim": dim, "table": t, "key": keys[:, t], "node": own["node"].to_numpy(),
                                         "copies": own["copies"].to_numpy(), "vector": own["unit"].to_numpy(),
                                         "keys": list(keys)})

@@ -207,6 +207,19 @@ def test_vectors_against_brute_force(spark):
     assert embeddings.link_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("dim", [3, 64])
+def test_barely_similar_vectors_meet_in_the_tables_of_millions(dim):
+    rng = np.random.default_rng(3)
+    first, aside = rng.standard_normal((2, 4000, dim))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    aside -= (first * aside).sum(axis=1)[:, None] * first
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    second = 0.9 * first + np.sqrt(1 - 0.9 ** 2) * aside
+    tables = embeddings.learn_tables(first[:2000], 10_000_000)
+    met = embeddings._keys(first[2000:], tables) == embeddings._keys(second[2000:], tables)
+    assert met.any(axis=1).mean() >= 0.955
+
+
 def test_language_by_held_out_texts(spark):
     tongues = {"xa": ["bralo", "kenti", "osmar", "dulfin", "areko"], "xb": ["shweg", "thorlin", "yrmouth", "wyndle", "ghast"]}
     rows = [(i, prose(60, tongues[t]), t) for i, t in enumerate(["xa", "xb"] * 30)]
