@@ -152,6 +152,8 @@ def _judged(found: Column) -> Column:
         return _let(_encoding(value), bins)
 
     least = {name: _shortest_judged(len(alphabet)) for name, alphabet in ALPHABETS.items()}
+    # Ordinary words hardly ever consist of hexadecimal digits only, so their letter frequencies set no minimum.
+    least["hex"] = CANDIDATE_CHARS
     usable = F.filter(found, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & (
         F.length(s["value"]) >= F.when(_encoding(s["value"]) == "hex", least["hex"])
         .when(_encoding(s["value"]) == "base32", least["base32"]).otherwise(least["base64"])))

@@ -175,6 +175,14 @@ def test_secrets_match_the_plain_patterns(spark, nothing):
     assert secret_scan.find_secrets(nothing).count() == 0
 
 
+def test_hexadecimal_keys_in_capitals_are_secrets(spark):
+    # Keys made up for the test.
+    keys = [hashlib.sha256(b"made up %d" % i).hexdigest().upper()[:n] for i in range(20) for n in (20, 32, 40, 64)]
+    frame = spark.createDataFrame([(f"see {k} here",) for k in keys], "text string").coalesce(1)
+    found = secret_scan.find_secrets(frame).where(F.size("secrets") > 0).count()
+    assert found >= 0.9 * len(keys)
+
+
 def test_winnowing_finds_shared_passages_and_edits(odd, nothing):
     shared = prose(12)
     a, b = winnowing.winnow(prose(50) + shared + prose(50)), winnowing.winnow(prose(30) + shared)
