@@ -4,8 +4,8 @@ Three kinds have a known shape (``assign``: a value assigned to a name such as
 password or api_key; ``access``: an AKIA access key id; ``hex``: a long run of
 hexadecimal digits). A fourth, ``random``, is decided by a battery of
 randomness tests on every other long unbroken string that mixes letters and
-digits: its encoding (hexadecimal, base32, base64) is inferred from its
-characters, and three tests ask whether it could be random in that alphabet:
+digits: its encoding (hexadecimal, base32 or base36 in either case,
+base62, base64) is inferred from its characters, and three tests ask whether it could be random in that alphabet:
 
 - chi-squared: are all characters of the alphabet equally likely?
 - runs: does it switch between the lower and upper half as often as it should?
@@ -14,8 +14,7 @@ characters, and three tests ask whether it could be random in that alphabet:
 Declaring a string ordinary means rejecting randomness. Benjamini and
 Hochberg's procedure, run separately for each encoding and length class over
 the whole corpus, keeps the share of real secrets among the strings so
-cleared below ``max_missed``. What is not cleared is reported, provided it is
-long enough that ordinary text of its length would have been.
+cleared below ``max_missed``. What is not cleared is reported.
 
 Everything runs as Spark SQL expressions inside one row; only counts per
 encoding, length class and p-value bin are shuffled.
@@ -51,6 +50,10 @@ CLEARING_Z = 3.0
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base32_lower": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "base36_lower": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 FOUND = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -91,26 +94,25 @@ def _tail(z: Column) -> Column:
     return F.when(z >= 0, upper).otherwise(1 - upper)
 
 
-def _battery(value: Column, alphabet: str) -> Column:
-    """The smallest p-value of the three tests, corrected for their number."""
-    size = len(alphabet)
+def _battery(value: Column, encoding: Column) -> Column:
+    """The smallest p-value of the three tests over the alphabet of ``encoding``, corrected for their number."""
+    alphabet = F.element_at(F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair]), encoding)
     plain = F.translate(F.rtrim(value, F.lit("=")), "-_", "+/")
-    if alphabet == ALPHABETS["hex"]:
-        plain = F.lower(plain)
+    plain = F.when(encoding == "hex", F.lower(plain)).otherwise(plain)
     n = F.length(plain).cast("double")
 
     def total(items: Column) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda s, x: s + x)
 
-    def tests(codes: Column) -> Column:
-        chi = total(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.pow(
+    def tests(codes: Column, size: Column) -> Column:
+        chi = total(F.transform(F.sequence(F.lit(0), size - 1), lambda k: F.pow(
             F.size(F.filter(codes, lambda c: c == k)).cast("double"), F.lit(2.0)))) * size / n - n
         uniform = _tail((chi - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n))
         pairs = F.arrays_zip(F.slice(codes, F.lit(1), F.size(codes) - 1).alias("x"),
                              F.slice(codes, F.lit(2), F.size(codes) - 1).alias("y"))
-        upper = F.size(F.filter(codes, lambda c: c >= size // 2)).cast("double")
+        upper = F.size(F.filter(codes, lambda c: c >= size / 2)).cast("double")
         expected = 2 * upper * (n - upper) / n + 1
-        runs = F.size(F.filter(pairs, lambda p: (p["x"] >= size // 2) != (p["y"] >= size // 2))) + 1
+        runs = F.size(F.filter(pairs, lambda p: (p["x"] >= size / 2) != (p["y"] >= size / 2))) + 1
         spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
         switching = F.when((upper > 0) & (upper < n), 2 * _tail(F.abs(runs - expected) / spread)) \
             .otherwise(F.pow(F.lit(2.0), 1 - n))
@@ -120,19 +122,28 @@ def _battery(value: Column, alphabet: str) -> Column:
         serial = F.when(variance > 0, 2 * _tail(F.abs(together / variance) * F.sqrt(n))).otherwise(F.lit(0.0))
         return F.least(F.lit(1.0), 3 * F.least(uniform, switching, serial))
 
-    codes = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
-    return _let(codes, tests)
-
-
-def _encoding(value: Column) -> Column:
-    return F.when(value.rlike("^[0-9a-fA-F]+$"), "hex").when(value.rlike("^[A-Z2-7]+=*$"), "base32") \
-        .otherwise("base64")
+    return _let(alphabet, lambda letters: _let(
+        F.transform(F.split(plain, ""), lambda c: F.instr(letters, c) - 1), lambda codes: tests(codes, F.length(letters))))
 
 
 def _shortest_judged(size: int) -> int:
     """The length from which the chi-squared test would clear ordinary text in an alphabet of ``size``."""
     gain = size * TEXT_COINCIDENCE - 1
-    return max(CANDIDATE_CHARS, math.ceil(1 + CLEARING_Z * math.sqrt(2 * (size - 1)) / max(gain, 0.1)))
+    return max(CANDIDATE_CHARS, math.ceil(1 + CLEARING_Z * math.sqrt(2 * (size - 1)) / gain))
+
+
+def _encoding(value: Column) -> Column:
+    """The smallest alphabet that holds the characters and can tell ordinary text of this length.
+
+    Ordinary words hardly ever consist of hexadecimal digits only, so these
+    need no minimum; the alphabets from base36 on can judge every candidate.
+    """
+    base32 = F.length(value) >= _shortest_judged(32)
+    return F.when(value.rlike("^[0-9a-fA-F]+$"), "hex") \
+        .when(base32 & value.rlike("^[A-Z2-7]+=*$"), "base32") \
+        .when(base32 & value.rlike("^[a-z2-7]+=*$"), "base32_lower") \
+        .when(value.rlike("^[A-Z0-9]+=*$"), "base36").when(value.rlike("^[a-z0-9]+=*$"), "base36_lower") \
+        .when(value.rlike("^[A-Za-z0-9]+=*$"), "base62").otherwise("base64")
 
 
 def _judged(found: Column) -> Column:
@@ -141,9 +152,7 @@ def _judged(found: Column) -> Column:
         value = span["value"]
 
         def bins(encoding: Column) -> Column:
-            p = F.when(encoding == "hex", _battery(value, ALPHABETS["hex"])) \
-                .when(encoding == "base32", _battery(value, ALPHABETS["base32"])) \
-                .otherwise(_battery(value, ALPHABETS["base64"]))
+            p = _battery(value, encoding)
             power = F.floor(-F.log10(F.greatest(p, F.lit(1e-300))) * BINS_PER_POWER)
             return F.struct(
                 span["start"].alias("start"), span["end"].alias("end"),
@@ -151,19 +160,14 @@ def _judged(found: Column) -> Column:
                 F.least(F.lit(LAST_BIN), power).cast("int").alias("bin"))
         return _let(_encoding(value), bins)
 
-    least = {name: _shortest_judged(len(alphabet)) for name, alphabet in ALPHABETS.items()}
-    # Ordinary words hardly ever consist of hexadecimal digits only, so their letter frequencies set no minimum.
-    least["hex"] = CANDIDATE_CHARS
-    usable = F.filter(found, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & (
-        F.length(s["value"]) >= F.when(_encoding(s["value"]) == "hex", least["hex"])
-        .when(_encoding(s["value"]) == "base32", least["base32"]).otherwise(least["base64"])))
+    usable = F.filter(found, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
     return F.transform(usable, judge)
 
 
 def clearing_bins(judged: DataFrame, max_missed: float = MAX_MISSED) -> dict[str, int]:
     """Per test class the lowest p-value bin that is cleared as ordinary; ``judged`` has ``class`` and ``bin`` rows.
 
-    There are three encodings and at most 31 length classes, so the answer is
+    There are seven encodings and at most 31 length classes, so the answer is
     small whatever the corpus.
     """
     counts = judged.groupBy("class", "bin").agg(F.count(F.lit(1)).alias("n"))

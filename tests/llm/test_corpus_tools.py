@@ -183,6 +183,18 @@ def test_hexadecimal_keys_in_capitals_are_secrets(spark):
     assert found >= 0.9 * len(keys)
 
 
+def test_keys_of_small_letters_and_digits_are_secrets_beside_ordinary_strings(spark):
+    # Keys made up for the test, among as many run-together words.
+    rng = np.random.default_rng(5)
+    keys = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), n)) for n in (40, 64) for _ in range(60)]
+    plain = [("".join(rng.choice(WORDS, 12)))[:len(k) - 2] + "24" for k in keys]
+    frame = spark.createDataFrame([(f"see {k} here", i < len(keys)) for i, k in enumerate(keys + plain)],
+                                  "text string, is_key boolean").coalesce(1)
+    found = secret_scan.find_secrets(frame).where(F.size("secrets") > 0).groupBy("is_key").count().collect()
+    counts = {r["is_key"]: r["count"] for r in found}
+    assert counts[True] >= 0.9 * len(keys) and counts.get(False, 0) <= 0.1 * len(plain)
+
+
 def test_winnowing_finds_shared_passages_and_edits(odd, nothing):
     shared = prose(12)
     a, b = winnowing.winnow(prose(50) + shared + prose(50)), winnowing.winnow(prose(30) + shared)
