@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import with_known_size
+
 MAX_COLLECT = 100_000
 ACCURACY = 10_000
 
@@ -143,39 +145,28 @@ def kth_value(df: DataFrame, column: str, k: int) -> object:
     return order_statistics(values, {"x": [k]})[("x", k)]
 
 
+#: Rows that one task orders when rows are numbered.
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4_096
+#: Spark's row ids hold the partition above this many bits and the place in it below.
+PLACE_BITS = 33
 
 
 def consecutive_numbers(df: DataFrame, order_col: str, start: int = 1,
                         out: str = "position") -> DataFrame:
     """Number rows start, start + 1, ... in ``order_col`` order (values must be unique).
 
-    The order range is cut into pieces of about ``ROWS_PER_RANGE`` rows at
-    approximate quantiles; piece sizes (one small row each) give every piece
-    its offset, and a window inside each piece numbers its rows. No task ever
-    holds more than one piece.
+    The rows are range partitioned into pieces of about ``ROWS_PER_RANGE`` and
+    sorted there. A row's number is its place in its piece plus the rows of all
+    earlier pieces, which takes one small row per piece to know.
     """
-    n = df.count()
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    pieces = max(1, min(MAX_RANGES, n // ROWS_PER_RANGE + 1))
-    if pieces > 1:
-        cuts = df.agg(F.percentile_approx(order_col, [i / pieces for i in range(1, pieces)],
-                                          ACCURACY).alias("c")).first()["c"]
-        cut_col = F.array(*[F.lit(c) for c in sorted(set(cuts))])
-        piece = F.size(F.filter(cut_col, lambda b: b < F.col(order_col)))
-    else:
-        piece = F.lit(0)
-    keyed = df.withColumn("_piece", piece)
-    sizes = sorted((r["_piece"], r["n"]) for r in keyed.groupBy("_piece")
-                   .agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
-    for p, size in sizes:
-        offsets[p] = running
-        running += size
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    from pyspark.sql import Window
-    inner = Window.partitionBy("_piece").orderBy(order_col)
-    return keyed.withColumn(out, (F.lit(start) + offset_map[F.col("_piece")]
-                                  + F.row_number().over(inner) - 1).cast("bigint")).drop("_piece")
+    pieces = df.count() // ROWS_PER_RANGE + 1
+    ordered = df.repartitionByRange(pieces, order_col).sortWithinPartitions(order_col).checkpoint()
+    placed = ordered.withColumn("_id", F.monotonically_increasing_id()) \
+        .withColumn("_piece", F.shiftright("_id", PLACE_BITS))
+    earlier = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_piece").agg(F.count(F.lit(1)).alias("_rows")) \
+        .select("_piece", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.join(with_known_size(offsets, "piece-offsets"), "_piece") \
+        .withColumn(out, (F.lit(start) + F.col("_before") + place).cast("bigint")) \
+        .select(*df.columns, out)

@@ -8,7 +8,6 @@ delivery is recorded, so loading the same deliveries again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from ledgerlake.functions.numbers import coerce_number, is_finite
 from ledgerlake.operators import changelog as cl
 from ledgerlake.operators.rules import Rule, any_null, reasons
 from ledgerlake.session import table_job, work_dir
-from ledgerlake.sources.tables import read_table, require_columns
+from ledgerlake.sources.tables import read_table, require_columns, stored_table
 
 DELIVERY = ["batch_name", "attempt"]
 BATCH_COLUMNS = ["arrival_id", *DELIVERY, *cl.EVENT_COLUMNS]
@@ -65,15 +64,9 @@ class ChangeBatchLog:
         self.spark = spark
         self.log, self.refused, self.deliveries = (f"{root}/{part}" for part in ("log", "refused", "deliveries"))
 
-    def _stored(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:  # nothing loaded yet
-            return None
-
     def load(self, batches: DataFrame) -> DataFrame:
         """Append each new batch once and return the log, repeated order images included."""
-        known = self._stored(self.deliveries)
+        known = stored_table(self.spark, self.deliveries)
         if known is not None:
             batches = batches.join(known.select(*DELIVERY), DELIVERY, "left_anti").select(*batches.columns)
         changes = typed_changes(batches).checkpoint()
@@ -81,7 +74,7 @@ class ChangeBatchLog:
         falling = falling_deliveries(changes).withColumn("falling", F.lit("sequence_not_rising;"))
         judged = own.join(falling, DELIVERY, "left").select(
             *DELIVERY, F.concat("reasons", F.coalesce("falling", F.lit(""))).alias("broken"))
-        log = self._stored(self.log)
+        log = stored_table(self.spark, self.log)
         appended = judged.where("broken = ''").groupBy("batch_name").agg(F.min("attempt").alias("attempt"))
         if log is not None:
             appended = appended.join(log.select("batch_name").distinct(), "batch_name", "left_anti")

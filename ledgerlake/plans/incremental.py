@@ -24,9 +24,11 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 from ledgerlake.operators import changelog as cl
 from ledgerlake.operators.rules import Rule, collect_counts, reasons
 from ledgerlake.sources import files
-from ledgerlake.sources.tables import read_table, require_columns
-from ledgerlake.session import table_job
+from ledgerlake.sources.tables import read_table, require_columns, stored_table
+from ledgerlake.session import table_job, work_dir
 
+#: Events that one run reads unless told otherwise.
+PAGE = 100
 RUN_SCHEMA = StructType([
     StructField("run_no", LongType()), StructField("run_id", StringType()),
     StructField("started_at", TimestampType()), StructField("ended_at", TimestampType()),
@@ -85,10 +87,8 @@ class IncrementalLoader:
         return None if self._gen is None else self.spark.read.parquet(f"{self._gen}/summary")
 
     def runs(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
-        except AnalysisException:  # no run recorded yet
-            return self.spark.createDataFrame([], RUN_SCHEMA)
+        stored = stored_table(self.spark, self.runs_path, RUN_SCHEMA)
+        return self.spark.createDataFrame([], RUN_SCHEMA) if stored is None else stored
 
     # -- one run ----------------------------------------------------------
     def _record(self, **fields) -> None:
@@ -99,7 +99,7 @@ class IncrementalLoader:
         self.spark.createDataFrame([tuple(row[n] for n in RUN_SCHEMA.fieldNames())], RUN_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.runs_path)
 
-    def run(self, events: DataFrame, limit: int = 100, after: int | None = None) -> dict:
+    def run(self, events: DataFrame, limit: int = PAGE, after: int | None = None) -> dict:
         """One run; returns its record.
 
         A failed run is recorded and raises: ``PageRejected`` for a page that
@@ -204,7 +204,7 @@ class IncrementalLoader:
                         ["sale_date", "category"])
         files.write_json_frame(cl.state_kpis(fact, self._cursor), f"{gen}/export/state_json")
 
-    def catch_up(self, events: DataFrame, limit: int = cl.MAX_LIMIT) -> int:
+    def catch_up(self, events: DataFrame, limit: int = PAGE) -> int:
         """Run until the cursor reaches the log's top or a page is rejected; returns runs made."""
         self._refresh()
         made = 0
@@ -217,7 +217,7 @@ class IncrementalLoader:
                 break
         return made
 
-    def backfill(self, events: DataFrame, limit: int = cl.MAX_LIMIT) -> int:
+    def backfill(self, events: DataFrame, limit: int = PAGE) -> int:
         """Reach the state of ``catch_up`` with one distributed pass instead of one job per page.
 
         Every pending event gets its position after the cursor (consecutive
@@ -308,7 +308,7 @@ class IncrementalLoader:
             self._export(self._gen)
         return good_pages + (first_bad is not None)
 
-    def catch_up_past_defects(self, events: DataFrame, limit: int = 100) -> int:
+    def catch_up_past_defects(self, events: DataFrame, limit: int = PAGE) -> int:
         """Merge every clean page after the cursor and set failing pages aside; returns the pages read.
 
         A page with one rule-breaking event is kept out whole and the cursor
@@ -384,8 +384,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_events")
 
 
-def _caught_up(spark: SparkSession, tables_dir: str, limit: int = cl.MAX_LIMIT):
-    from ledgerlake.session import work_dir
+def _caught_up(spark: SparkSession, tables_dir: str, limit: int = PAGE):
     events = _events(spark, tables_dir)
     loader = IncrementalLoader(spark, work_dir(spark, "incremental"))
     loader.backfill(events, limit)
@@ -393,8 +392,9 @@ def _caught_up(spark: SparkSession, tables_dir: str, limit: int = cl.MAX_LIMIT):
 
 
 @table_job
-def incremental_catch_up_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    loader, events = _caught_up(spark, tables_dir)
+def incremental_catch_up_job(spark: SparkSession, tables_dir: str, limit: int = PAGE) -> DataFrame:
+    """The order fact after pages of ``limit`` events, up to the first page that breaks a rule."""
+    loader, events = _caught_up(spark, tables_dir, limit)
     return loader.fact_or_empty(events)
 
 
@@ -436,9 +436,8 @@ def replay_job(spark: SparkSession, tables_dir: str, from_seq: int = 0) -> DataF
 
 @table_job
 def incremental_load_job(spark: SparkSession, tables_dir: str, after: int = 0,
-                         limit: int = 100) -> DataFrame:
+                         limit: int = PAGE) -> DataFrame:
     """One run from an empty fact; a page that breaks a rule leaves it empty."""
-    from ledgerlake.session import work_dir
     events = _events(spark, tables_dir)
     loader = IncrementalLoader(spark, work_dir(spark, "incremental-one"), initial_cursor=after)
     try:
@@ -460,7 +459,7 @@ def high_water_mark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @table_job
 def cursor_page_job(spark: SparkSession, tables_dir: str, after: int = 0,
-                    limit: int = 100) -> DataFrame:
+                    limit: int = PAGE) -> DataFrame:
     return cl.cursor_page(_events(spark, tables_dir), after, limit)
 
 
@@ -520,10 +519,7 @@ def append_batch_once(spark: SparkSession, log_root: str, batch: DataFrame, batc
     from ledgerlake.operators.stats import consecutive_numbers
     images = [c for c in cl.EVENT_COLUMNS if c != "event_seq"]
     require_columns(batch.select(*images, order_col), images + [order_col])
-    try:
-        log = spark.read.parquet(log_root)
-    except AnalysisException:
-        log = None
+    log = stored_table(spark, log_root)
     if log is not None:
         if log.where(F.col("batch_id") == F.lit(batch_name)).limit(1).count():
             return 0
@@ -538,18 +534,16 @@ def append_batch_once(spark: SparkSession, log_root: str, batch: DataFrame, batc
 
 @table_job
 def incremental_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catch-up fact reached in one distributed pass (pages of 10,000 events)."""
-    from ledgerlake.session import work_dir
+    """The catch-up fact reached in one distributed pass."""
     events = _events(spark, tables_dir)
     loader = IncrementalLoader(spark, work_dir(spark, "incremental-backfill"))
-    loader.backfill(events, cl.MAX_LIMIT)
+    loader.backfill(events)
     return loader.fact_or_empty(events)
 
 
 @table_job
-def catch_up_from_clean_pages_job(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+def catch_up_from_clean_pages_job(spark: SparkSession, tables_dir: str, limit: int = PAGE) -> DataFrame:
     """The order fact from all clean pages of the change log; failing pages are set aside."""
-    from ledgerlake.session import work_dir
     events = _events(spark, tables_dir)
     loader = IncrementalLoader(spark, work_dir(spark, "incremental-clean-pages"))
     loader.catch_up_past_defects(events, limit)

@@ -13,7 +13,7 @@ from ledgerlake.plans.sales_quarantine import SALES_ROW_QUARANTINE_SQL
 WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 ACCEPTED_SALES_SQL = """
-WITH feed AS (SELECT * FROM sale_records),
+WITH feed AS (SELECT DISTINCT * FROM sale_records),
 flags AS (
   SELECT f.*, c.product_id IS NOT NULL AS known,
          count(*) OVER (PARTITION BY f.source_file, f.sale_id) AS copies
@@ -129,10 +129,12 @@ SELECT raw, lower(regexp_replace(raw, '^{WS}+|{WS}+$', '', 'g')) AS normalized
 FROM (SELECT DISTINCT category AS raw FROM order_events) t
 """
 
-LATEST_PER_KEY_SQL = f"""
+
+def _latest_images(events: str) -> str:
+    return f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) AS r
-  FROM order_events)
+  FROM {events})
 SELECT order_id, event_seq,
        CASE WHEN regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
             THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS sale_date,
@@ -142,6 +144,49 @@ SELECT order_id, event_seq,
 FROM ranked WHERE r = 1
 """
 
+
+LATEST_PER_KEY_SQL = _latest_images("order_events")
+
+_CATCH_UP_PAGES = f"""
+SELECT *, row_number() OVER (ORDER BY event_seq) - 1 AS pos,
+       count(*) OVER (PARTITION BY event_seq) > 1 OR event_seq IS NULL OR order_id IS NULL OR sale_date IS NULL
+       OR category IS NULL OR quantity IS NULL OR unit_price_cents IS NULL OR unit_cost_cents IS NULL
+       OR discount_cents IS NULL OR status IS NULL OR changed_at IS NULL
+       OR greatest(abs(event_seq), abs(order_id), abs(quantity), abs(unit_price_cents), abs(unit_cost_cents),
+                   abs(discount_cents)) > 1000000000
+       OR least(event_seq, order_id, quantity) <= 0 OR least(unit_price_cents, unit_cost_cents, discount_cents) < 0
+       OR discount_cents::HUGEINT > quantity::HUGEINT * unit_price_cents::HUGEINT
+       OR quantity::HUGEINT * greatest(unit_price_cents, unit_cost_cents)::HUGEINT > 1000000000000
+       OR status NOT IN ('completed', 'pending', 'cancelled')
+       OR regexp_replace(category, '^{WS}+|{WS}+$', '', 'g') = ''
+       OR NOT regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       OR try_strptime(sale_date, '%Y-%m-%d') IS NULL
+       OR NOT regexp_matches(changed_at, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+       OR try_cast(changed_at AS TIMESTAMPTZ) IS NULL AS bad
+FROM order_events
+"""
+_LOADED_EVENTS = f"""(
+  SELECT * FROM ({_CATCH_UP_PAGES}) e
+  WHERE pos < coalesce((SELECT min(pos) // 100 * 100 FROM ({_CATCH_UP_PAGES}) b WHERE bad),
+                       (SELECT count(*) FROM order_events)))"""
+
+INCREMENTAL_CATCH_UP_SQL = _latest_images(_LOADED_EVENTS)
+
+DAILY_SUMMARY_SQL = f"""
+SELECT sale_date, category, count(*) AS orders, CAST(sum(revenue_cents) AS BIGINT) AS revenue_cents,
+       CAST(sum(cost_cents) AS BIGINT) AS cost_cents, CAST(sum(profit_cents) AS BIGINT) AS profit_cents
+FROM ({INCREMENTAL_CATCH_UP_SQL}) f WHERE status = 'completed' GROUP BY sale_date, category
+"""
+
+STATE_KPIS_SQL = f"""
+SELECT count(*) AS orders, count(*) FILTER (done) AS completed_orders,
+       CAST(coalesce(sum(revenue_cents) FILTER (done), 0) AS BIGINT) AS revenue_cents,
+       CAST(coalesce(sum(cost_cents) FILTER (done), 0) AS BIGINT) AS cost_cents,
+       CAST(coalesce(sum(profit_cents) FILTER (done), 0) AS BIGINT) AS profit_cents,
+       coalesce((SELECT max(event_seq) FROM {_LOADED_EVENTS} c), 0) AS cursor
+FROM (SELECT *, status = 'completed' AS done FROM ({INCREMENTAL_CATCH_UP_SQL}) f) t
+"""
+
 ACCESS_DECISIONS_SQL = """
 SELECT r.request_id, r.role, r.action,
        CASE WHEN EXISTS (SELECT 1 FROM role_grants g WHERE g.role = r.role AND g.action = r.action)
@@ -454,6 +499,9 @@ def oracle_queries() -> dict[str, str]:
         "cursor_page": CURSOR_PAGE_SQL,
         "normalize_categories": NORMALIZE_CATEGORIES_SQL,
         "latest_per_key": LATEST_PER_KEY_SQL,
+        "incremental_catch_up": INCREMENTAL_CATCH_UP_SQL,
+        "daily_summary": DAILY_SUMMARY_SQL,
+        "state_kpis": STATE_KPIS_SQL,
         "access_decisions": ACCESS_DECISIONS_SQL,
         "recent_runs": RECENT_RUNS_SQL,
         "delivery_conflicting_ids": CONFLICTING_IDS_SQL,

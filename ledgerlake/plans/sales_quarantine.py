@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.rules import Rule, reasons
 from ledgerlake.plans.sales import FEED_SCHEMA, insert_if_absent, sales_rules, with_catalog_flag
 from ledgerlake.session import table_job, work_dir
-from ledgerlake.sources.tables import read_table, require_schema
+from ledgerlake.sources.tables import read_table, require_schema, stored_table
 
 SALES_ROW_QUARANTINE_SQL = """
 WITH feed AS (SELECT DISTINCT * FROM sale_records),
@@ -53,12 +52,6 @@ class QuarantiningStore:
         self.spark = spark
         self.sales, self.quarantine, self.counts = (f"{root}/{part}" for part in ("sales", "quarantine", "counts"))
 
-    def _stored(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:  # nothing loaded yet
-            return None
-
     def load(self, feed: DataFrame, catalog: DataFrame) -> DataFrame:
         """Store the good rows whose sale id is new, earlier files first; a repeated load adds no row."""
         judged = judge_rows(feed, catalog).checkpoint()
@@ -66,8 +59,8 @@ class QuarantiningStore:
         columns = FEED_SCHEMA.fieldNames()
         first = good.groupBy("sale_id").agg(F.min(F.struct("source_file", F.struct(*columns).alias("row")))
                                             .alias("first")).select("first.row.*")
-        new = insert_if_absent(self._stored(self.sales), first, "sale_id").checkpoint()
-        known = self._stored(self.quarantine)
+        new = insert_if_absent(stored_table(self.spark, self.sales), first, "sale_id").checkpoint()
+        known = stored_table(self.spark, self.quarantine)
         (bad if known is None else bad.subtract(known)).write.mode("append").parquet(self.quarantine)
         new.write.mode("append").parquet(self.sales)
         tallies = [judged.groupBy("source_file").agg(F.count_if(F.col("reasons") == "").alias("good"),

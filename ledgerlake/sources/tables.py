@@ -19,6 +19,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def stored_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A Parquet table that a job keeps, or None before its first write.
+
+    A table that is there but cannot be read is an error, never "nothing stored".
+    """
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
 def require_columns(df: DataFrame, expected: list[str] | tuple[str, ...]) -> DataFrame:
     """Fail unless the column names equal ``expected`` in order."""
     if list(df.columns) != list(expected):

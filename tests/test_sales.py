@@ -94,6 +94,17 @@ def test_gate_rejects_whole_file(spark, catalog, change, rule):
     assert sorted(r.sale_id for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_row_sent_twice_rejects_nothing(spark, catalog, workdir):
+    first, second = (SALES[i] for i in (0, 1))
+    changed = second[:3] + (second[3] + 1,) + second[4:]
+    rows = [first + ("twice.csv",)] * 2 + [second + ("differs.csv",), changed + ("differs.csv",)]
+    feed = spark.createDataFrame(rows, sales.FEED_SCHEMA)
+    assert {r.source_file for r in sales.sales_file_gate(feed, catalog).collect()} == {"twice.csv", "differs.csv"}
+    store = sales.SalesStore(spark, workdir)
+    assert [(r.sale_id, r.source_file) for r in store.load(feed, catalog).collect()] == [(1, "twice.csv")]
+    assert [tuple(r) for r in spark.read.parquet(store.rejected).collect()] == [("differs.csv", "repeated_sale_id", 2)]
+
+
 def test_load_keeps_first_file_and_reruns_add_nothing(spark, catalog, workdir):
     first = [s + ("f1.csv",) for s in SALES[:4]]
     resent = [(1, D(2026, 1, 6), 1, 9, 2000, 1200, 0, "completed", "f2.csv")]

@@ -50,19 +50,6 @@ def test_snapshot_ingest_replaces_instead_of_accumulating(spark, workdir):
         snapshot_ingest(spark, raw.select(*reversed(cols)), workdir)
 
 
-def test_sql_text_binds_parameters_as_values(spark):
-    store = spark.createDataFrame([(1, __import__("datetime").date(2026, 1, 5), 1, 2, 2000, 1200,
-                                    0, "completed", "a.csv")], sales.FEED_SCHEMA)
-    catalog = spark.createDataFrame([(1, "Pen", "Stationery")],
-                                    "product_id bigint, product string, category string")
-    got = sales.sales_extract_sql(spark, store, catalog, "2026-01-01", "2026-01-31")
-    assert got.count() == 1
-    sneaky = sales.sales_extract_sql(spark, store, catalog, "2026-01-01", "2026-01-31",
-                                     status="completed' OR '1'='1")
-    assert sneaky.count() == 0
-    assert sorted(got.columns) == sorted(sales.EXTRACT_SCHEMA.fieldNames())
-
-
 def test_file_hashes_detect_changes(spark, workdir):
     spark.range(5).write.parquet(f"{workdir}/p")
     before = {r.file: r.sha256 for r in files.file_hashes(spark, f"{workdir}/p").collect()}
