@@ -141,7 +141,8 @@ def subtree_totals(tree: DataFrame) -> DataFrame:
     of its ``kids`` and the exclusive or of their ``kid_conv`` and ``kid_depth``,
     which names the child once a single one is left.
     """
-    live, raked, chained = tree, [], []
+    live, chained = tree, []
+    raked = [(0, tree.limit(0).select(*_NODE, "leaves", "saved"))]
     none = F.lit(None).cast("long")
     while not live.isEmpty():
         leaf = F.col("kids") == 0
