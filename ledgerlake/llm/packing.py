@@ -148,7 +148,7 @@ def place_pieces(lengths: np.ndarray, capacity: int = CAPACITY,
     return out[np.argsort(out[:, 0], kind="stable")]
 
 
-def _packed(doc_ids: np.ndarray, ids: np.ndarray, lengths: np.ndarray, first_sequence: int,
+def _packed(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, first_sequence: int,
             capacity: int, max_slack: int) -> tuple[pa.RecordBatch, int]:
     pieces = place_pieces(lengths, capacity, max_slack)
     ends = np.cumsum(lengths)
@@ -157,10 +157,10 @@ def _packed(doc_ids: np.ndarray, ids: np.ndarray, lengths: np.ndarray, first_seq
     tokens = pa.BinaryArray.from_buffers(
         pa.binary(), len(pieces),
         [None, pa.py_buffer(octets.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
-    columns = [doc_ids[doc], pieces[:, 0] - (ends - lengths)[doc], pieces[:, 1], tokens, lengths[doc],
+    columns = [doc_ids.take(pa.array(doc)), pieces[:, 0] - (ends - lengths)[doc], pieces[:, 1], tokens, lengths[doc],
                first_sequence + pieces[:, 2], pieces[:, 3]]
     names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
-    batch = pa.RecordBatch.from_arrays([c if c is tokens else pa.array(c) for c in columns], names=names)
+    batch = pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
     return batch, first_sequence + int(pieces[:, 2].max()) + 1
 
 
@@ -173,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int, id_col:
     document's ids before the piece and ``doc_tokens`` all of them, ``end_id``
     included. ``sequence_id`` is unique but not consecutive over the table;
     ``offset`` runs without gaps from 0 in each sequence. A null or empty text
-    is just the end id; repeated ids are packed as documents of their own; an
+    is just the end id; null and repeated ids are packed as documents of their own; an
     empty table gives no row; other columns of ``docs`` are not read.
     ``tokenizer_path`` is read on the driver.
     """
@@ -189,7 +189,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int, id_col:
 
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
-            batch, sequence = _packed(*(np.concatenate(x) for x in zip(*held, strict=True)),
+            doc_ids, ids, lengths = zip(*held, strict=True)
+            batch, sequence = _packed(pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(lengths),
                                       sequence, capacity, max_slack)
             held.clear()
             for start in range(0, batch.num_rows, ROWS_PER_BATCH):

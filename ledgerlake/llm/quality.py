@@ -3,9 +3,10 @@
 A linear classifier reads how a text is written. Its verdicts are pooled per
 host and per path of a host, and each pool is shrunk towards the level above it
 (path towards host, host towards the whole corpus) with a strength estimated
-from how much hosts really differ: a site with few documents says little, one
-with many says what its documents have in common. A document's own evidence
-then moves the odds that its site starts it with.
+for each level from how much its pools really differ: a site with few documents
+says little, one with many says what its documents have in common. The other
+documents of its site give a document the odds to start with, which its own
+evidence then moves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.base import corpus_job
 from ledgerlake.llm.linear import fit_logistic, labelled_sample, predict
+from ledgerlake.session import with_known_size
 from ledgerlake.sources.tables import read_table
 
 KEEP_FROM = 0.5
@@ -70,27 +72,37 @@ def _logit(p: Column) -> Column:
     return F.ln(p / (1 - p))
 
 
-def site_levels(verdicts: DataFrame) -> DataFrame:
-    """``(host, path, site)``: the shrunken share of good documents of each path; ``verdicts`` has host, path, verdict.
+def _strength(spread: float, pools: int, documents: int, chance: float) -> float:
+    """How many documents the level above counts for: few if pools differ beyond what their sizes explain."""
+    between = max((spread - pools * chance) / documents, chance * 1e-4)
+    return max(chance / between - 1, 1.0)
 
-    A null host or path is a site of its own.
+
+def site_levels(verdicts: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """What the documents of each path and host say together, and how much that weighs.
+
+    ``verdicts`` has host, path and verdict. Returns ``(host, path, n, good,
+    host_n, host_good)``, one row per path, then the share of good documents
+    overall and the strengths of shrinking a host towards it and a path towards
+    its host. A null host or path is a site of its own.
     """
     paths = verdicts.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("verdict").alias("good"))
     paths = paths.checkpoint()
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    total = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), F.count(F.lit(1)).alias("k")).first()
+    hosts = paths.groupBy(F.col("host").alias("h")).agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"),
+                                                        F.count(F.lit(1)).alias("paths"))
+    levels = paths.join(hosts, F.col("host").eqNullSafe(F.col("h"))).drop("h")
+    total = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), F.count(F.lit(1)).alias("hosts"),
+                      F.sum("paths").alias("paths")).first()
     if not total["n"]:
-        return paths.select("host", "path", F.lit(0.5).alias("site"), F.lit(0.5).alias("overall"))
+        return levels.drop("paths"), 0.5, 1.0, 1.0
     overall = min(max(total["good"] / total["n"], LEAST_DOUBT), 1 - LEAST_DOUBT)
-    # Method of moments: the spread of host shares beyond what their sizes explain.
-    spread = hosts.agg(F.sum(F.col("host_n") * F.pow(F.col("host_good") / F.col("host_n") - overall, 2))).first()[0]
     chance = overall * (1 - overall)
-    between = max((spread - total["k"] * chance) / total["n"], chance * 1e-4)
-    strength = max(chance / between - 1, 1.0)
-    host_share = (F.col("host_good") + strength * overall) / (F.col("host_n") + strength)
-    return paths.join(hosts.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h"))) \
-        .select("host", "path", ((F.col("good") + strength * host_share) / (F.col("n") + strength)).alias("site"),
-                F.lit(overall).alias("overall"))
+    host_share, path_share = F.col("host_good") / F.col("host_n"), F.col("good") / F.col("n")
+    # A path's documents carry their host's deviation, so that hosts count by their documents here too.
+    spread = levels.agg(F.sum(F.col("n") * F.pow(host_share - overall, 2)).alias("hosts"),
+                        F.sum(F.col("n") * F.pow(path_share - host_share, 2)).alias("paths")).first()
+    return (levels.drop("paths"), overall, _strength(spread["hosts"], total["hosts"], total["n"], chance),
+            _strength(spread["paths"], total["paths"] - total["hosts"], total["n"], chance))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, *, text_col: str = "text",
@@ -109,15 +121,22 @@ def score_quality(docs: DataFrame, weights: np.ndarray, *, text_col: str = "text
         return pd.Series(np.clip(predict(_styles(texts), weights), LEAST_DOUBT, 1 - LEAST_DOUBT))
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    levels = site_levels(docs.select(host.alias("host"), path.alias("path"), verdict(text).alias("verdict")))
+    levels, overall, host_strength, path_strength = site_levels(
+        docs.select(host.alias("host"), path.alias("path"), verdict(text).alias("verdict")))
     own = [c for c in docs.columns if c not in ("quality_text", "quality_site", "quality")]
     rows = docs.select(F.struct(*own).alias("row"), host.alias("at_host"), path.alias("at_path"),
                        verdict(text).alias("quality_text"))
-    joined = rows.join(levels, F.col("at_host").eqNullSafe(F.col("host"))
+    # One row per path: with its size known, whole texts are not shuffled by site.
+    joined = rows.join(with_known_size(levels, "site-levels"), F.col("at_host").eqNullSafe(F.col("host"))
                        & F.col("at_path").eqNullSafe(F.col("path")))
-    odds = _logit(F.col("quality_text")) + _logit(F.col("site")) - _logit(F.col("overall"))
-    return joined.select("row.*", "quality_text", F.col("site").alias("quality_site"),
-                         (1 / (1 + F.exp(-odds))).alias("quality"))
+
+    def others(good: str, n: str, above: Column, strength: float) -> Column:
+        return (F.col(good) - F.col("quality_text") + strength * above) / (F.col(n) - 1 + strength)
+
+    site = others("good", "n", others("host_good", "host_n", F.lit(overall), host_strength), path_strength)
+    odds = _logit(F.col("quality_text")) + _logit(F.col("quality_site")) - _logit(F.lit(overall))
+    return joined.withColumn("quality_site", F.least(F.greatest(site, F.lit(LEAST_DOUBT)), F.lit(1 - LEAST_DOUBT))) \
+        .select("row.*", "quality_text", "quality_site", (1 / (1 + F.exp(-odds))).alias("quality"))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -56,18 +56,23 @@ def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` per document, the fingerprint as a signed long; null text counts as empty."""
+                 shingle_words: int = SHINGLE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, fingerprint)`` per document, the fingerprint as a signed long; null text counts as empty.
+
+    Columns named in ``carry`` follow unchanged.
+    """
+    rows = docs.select(id_col, text_col, *carry)
+    carried = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[2:])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             prints = np.array([fingerprint_of(t or b"", shingle_words) for t in texts], dtype="<u8")
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(prints.view("<i8"))],
-                names=["doc_id", "fingerprint"])
+                [batch.column(0).cast(pa.int64()), pa.array(prints.view("<i8")), *batch.columns[2:]],
+                names=["doc_id", "fingerprint", *carry])
 
-    return docs.select(id_col, text_col).mapInArrow(batches, "doc_id long, fingerprint long")
+    return rows.mapInArrow(batches, "doc_id long, fingerprint long" + carried)
 
 
 def _byte_mask(omitted: tuple[int, ...]) -> int:
@@ -94,22 +99,27 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` per document, linked documents sharing a component.
+                    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, fingerprint, component_id, group)`` per document, linked documents sharing a group.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
     ``max_bits`` bits, so the document with ``doc_id = component_id`` is the one
-    to keep. Texts without words have fingerprint zero and link like any
-    other. Repeated ids give repeated rows; an empty table gives no row; other
-    columns of ``docs`` are not read.
+    to keep; ``group`` names the same group by one of its fingerprints. Texts without words have fingerprint zero and link like any
+    other. Repeated ids give repeated rows; groups in which no row has an id have
+    no ``component_id``; an empty table gives no row. Columns named in ``carry``
+    follow, others are not read.
     """
     prints = fingerprints(docs, id_col=id_col, text_col=text_col,
-                          shingle_words=shingle_words).checkpoint()
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    components = connected_components(fingerprint_links(groups, max_bits))
-    groups = groups.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+                          shingle_words=shingle_words, carry=carry).checkpoint()
+    # Ids may repeat, so the graph links fingerprints; the ids of a group are looked at once it is known.
+    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    components = connected_components(fingerprint_links(groups.select("fingerprint", F.col("fingerprint").alias("node"))))
+    groups = groups.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
+    first = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    return prints.join(groups.join(first, "group"), "fingerprint") \
+        .select("doc_id", "fingerprint", "component_id", "group", *carry)
 
 
 @corpus_job

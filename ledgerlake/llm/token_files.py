@@ -78,14 +78,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, *, end_id
 
     def blocks(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, block, start = TaskContext.get().partitionId(), 0, 0
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def close() -> pa.RecordBatch:
             nonlocal block, start
-            doc_ids, ids, lengths = (np.concatenate(x) for x in zip(*held, strict=True))
+            doc_ids, *numbers = zip(*held, strict=True)
+            ids, lengths = map(np.concatenate, numbers)
             held.clear()
             row = {"shard": shard, "block": block, "start": start, "n_ids": len(ids),
-                   "doc_ids": doc_ids, "doc_starts": np.cumsum(lengths) - lengths, "width": width,
+                   "doc_ids": pa.concat_arrays(doc_ids).to_pylist(), "doc_starts": np.cumsum(lengths) - lengths, "width": width,
                    "payload": pack_ids(ids, width)}
             block, start = block + 1, start + len(ids)
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()),

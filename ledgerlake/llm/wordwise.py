@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words a worker remembers; beyond that it starts afresh. Only speed depends on it.
+#: Words a worker remembers; of more, those not met lately go. Only speed depends on it.
 REMEMBERED_WORDS = 1_000_000
 #: Characters of text encoded at a time (one longer text is encoded alone).
 CHARS_AT_ONCE = 4 << 20
@@ -29,6 +29,29 @@ _WHITE = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}"
 _UNEVEN_SPACES = f" [{_WHITE}]|[{_WHITE}] |\u2581"
 
 
+class WordMemory:
+    """Words by number, with the ids of all of them in one flat array."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self._ids = np.empty(0, dtype=np.uint32)
+        self._ends = np.zeros(1, dtype=np.int64)
+
+    def add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Learn new words; word ``i`` has ``ids[ends[i]:ends[i + 1]]``."""
+        count = len(self.numbers)
+        self.numbers.update(zip(words, range(count, count + len(words)), strict=True))
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + ends[1:]])
+
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered words one after the other, and where each word's ids end."""
+        starts = self._ends[numbers]
+        lengths = self._ends[numbers + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self._ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
+
 class WordEncoder:
     """Encodes arrays of texts into one flat array of ids with the end of each text."""
 
@@ -42,9 +65,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids = np.empty(0, dtype=np.uint32)
-        self._ends = np.zeros(1, dtype=np.int64)
+        self._recent, self._older = WordMemory(), WordMemory()
 
     def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         """Ids of whole texts."""
@@ -55,18 +76,24 @@ class WordEncoder:
         return self._encode_texts(words)
 
     def _numbers_of(self, words: list[str]) -> np.ndarray:
-        """The number of each word in the memory, new words being encoded first."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        known = self._known
-        new = [w for w in words if w not in known]
-        if new:
-            found = self._encode_words(new)
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=lengths.sum())
-            self._ids = np.concatenate([self._ids, flat])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
+        """The number of each word in the recent memory, new words being encoded first.
+
+        Once half the room is taken, the recent words become the older ones. Those
+        met again move over, so that frequent words are never encoded twice.
+        """
+        if len(self._recent.numbers) > REMEMBERED_WORDS // 2:
+            self._recent, self._older = WordMemory(), self._recent
+        known, older = self._recent.numbers, self._older.numbers
+        missing = [w for w in words if w not in known]
+        again = [w for w in missing if w in older] if older else []
+        if again:
+            places = np.fromiter(map(older.__getitem__, again), dtype=np.int64, count=len(again))
+            self._recent.add(again, *self._older.ids_of(places))
+            missing = [w for w in missing if w not in older]
+        if missing:
+            found = self._encode_words(missing)
+            ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))])
+            self._recent.add(missing, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=ends[-1]), ends)
         return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
 
     def _encode_even(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +109,8 @@ class WordEncoder:
         # Duplicates between the two key sets (a first word that starts with a space) cannot
         # occur: such texts are uneven.
         numbers = self._numbers_of(distinct)[which]
-        starts = self._ends[numbers]
-        lengths = self._ends[numbers + 1] - starts
-        upto = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(starts - upto[:-1], lengths) + np.arange(upto[-1])
-        return self._ids[places], upto[ends]
+        ids, upto = self._recent.ids_of(numbers)
+        return ids, upto[ends]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, ends)``: text ``i`` has ``ids[ends[i]:ends[i + 1]]``; a null text has none."""
@@ -124,13 +148,13 @@ def text_runs(texts: pa.Array) -> Iterator[slice]:
 
 
 def encoded_documents(source: Iterator[pa.RecordBatch], tokenizer_json: bytes,
-                      end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                      end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """``(doc_ids, ids, ends)`` for runs of ``(doc_id, text)`` rows, ``end_id`` closing each document."""
     encoder = word_encoder(tokenizer_json)
     for batch in source:
         if not batch.num_rows:
             continue
-        doc_ids = batch.column(0).cast(pa.int64()).to_numpy(zero_copy_only=False)
+        doc_ids = batch.column(0).cast(pa.int64())
         for run in text_runs(batch.column(1)):
             ids, ends = encoder.encode(batch.column(1)[run])
             yield doc_ids[run], np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
