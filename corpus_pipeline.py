@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import packing, quality, secret_scan, simhash, toxicity
 from ledgerlake.llm.base import corpus_job
-from ledgerlake.session import work_dir
+from ledgerlake.session import with_known_size, work_dir
 from ledgerlake.sources.tables import read_table
 
 
@@ -37,10 +37,29 @@ def keep_civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by id and text, so that of repeated rows one stays, and a
+    text that shares its id with a copy of something else is not lost.
+    """
+    row = ["doc_id", "_text_hash"]
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    found = simhash.near_duplicates(hashed, carry=("_text_hash",))
+    rows = found.groupBy(*row, "group").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    kept = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), *row, "copies")).alias("first")) \
+        .select("first.*")
+
+    def among(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        return left.join(right, left["doc_id"].eqNullSafe(right["doc_id"]) & (left["_text_hash"] == right["_text_hash"]), how)
+
+    # Few rows go, whatever the corpus: with their number known, the texts stay where they are.
+    gone = with_known_size(among(rows.select(*row), kept, "left_anti"), "near-duplicates")
+    repeated = with_known_size(kept.where("copies > 1").select(*row), "repeated-rows")
+    left = among(hashed, gone, "left_anti")
+    if not repeated.isEmpty():
+        once = among(left, repeated, "left_semi").dropDuplicates(row)
+        left = among(left, repeated, "left_anti").unionByName(once)
+    return left.select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
