@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.base import corpus_job
 from ledgerlake.sources.tables import read_table
 
-#: The bounded sample behind each dictionary: documents per language and characters of each.
+#: The bounded sample behind each dictionary: documents per language and words drawn from each whole text.
 DICTIONARY_DOCUMENTS = 60
-DOCUMENT_CHARS = 1000
+DOCUMENT_WORDS = 150
 LEVEL = 6
 #: Long texts are compressed in blocks of this many bytes, so that each one leans on the dictionary.
 BLOCK_BYTES = 16 << 10
@@ -43,8 +43,11 @@ def fit_dictionaries(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")) \
         .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= DICTIONARY_DOCUMENTS)
-    texts = usable.select(F.col(id_col).alias("id"), F.substring(text_col, 1, DOCUMENT_CHARS).alias("text")) \
-        .join(chosen, "id").select("lang", "nth", "text").toPandas().sort_values(["lang", "nth"])
+    words = F.array_distinct(F.split(text_col, r"\\s+"))
+    drawn = F.slice(F.array_sort(F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("order"), w.alias("word")))),
+                    1, DOCUMENT_WORDS)
+    texts = usable.select(F.col(id_col).alias("id"), F.col(text_col)).join(chosen, "id") \
+        .select("lang", "nth", F.array_join(drawn["word"], " ").alias("text")).toPandas().sort_values(["lang", "nth"])
     return {lang: _shuffled_words(" ".join(own)) for lang, own in texts.groupby("lang")["text"]}
 
 

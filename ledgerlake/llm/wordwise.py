@@ -20,15 +20,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words a worker remembers; of more, those not met lately go. Only speed depends on it.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Characters of text encoded at a time (one longer text is encoded alone).
 CHARS_AT_ONCE = 4 << 20
 
+#: Stands between words that are encoded together, and how many those are.
+DIVIDER = "~"
+WORDS_TOGETHER = 200
+
 _WHITE = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}"
 #: Includes U+2581, by which some tokenizers write a space.
 _UNEVEN_SPACES = f" [{_WHITE}]|[{_WHITE}] |\u2581"
 
 
+def _flattened(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and where each of them ends in it."""
+    ends = np.append(0, np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found))))
+    return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=ends[-1]), ends
+
+
 class WordMemory:
     """Words by number, with the ids of all of them in one flat array."""
 
@@ -55,6 +65,9 @@ class WordMemory:
 class WordEncoder:
     """Encodes arrays of texts into one flat array of ids with the end of each text."""
 
+    #: The id of a divider, if the tokenizer has one for it.
+    _divider: int | None = None
+
     def __init__(self, tokenizer_json: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
@@ -62,6 +75,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json.decode("utf-8"))
         # Names of special tokens inside a document are ordinary text.
         self._tokenizer.encode_special_tokens = True
+        divider = self._encode_texts([f" {DIVIDER}"])[0]
+        self._divider = divider[0] if len(divider) == 1 else None
         self._forget()
 
     def _forget(self) -> None:
@@ -75,6 +90,22 @@ class WordEncoder:
         """Ids of words, each with the space before it unless it opens its text."""
         return self._encode_texts(words)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words and remember them.
+
+        Most are encoded many at a time, which saves the tokenizer a third of its work;
+        the divider's id then tells where a word ends.
+        """
+        if self._divider is not None:
+            plain = [w for w in words if w[:1] == " " and len(w) > 1 and DIVIDER not in w and not w[-1].isspace()]
+            runs = [f" {DIVIDER}".join([*plain[i:i + WORDS_TOGETHER], ""]) for i in range(0, len(plain), WORDS_TOGETHER)]
+            ids, _ = _flattened(self._encode_texts(runs))
+            ends = np.flatnonzero(ids == self._divider)
+            if len(ends) == len(plain):
+                self._recent.add(plain, ids[ids != self._divider], np.append(0, ends - np.arange(len(ends))))
+                words = [w for w in words if w not in self._recent.numbers]
+        self._recent.add(words, *_flattened(self._encode_words(words)))
+
     def _numbers_of(self, words: list[str]) -> np.ndarray:
         """The number of each word in the recent memory, new words being encoded first.
 
@@ -91,9 +122,7 @@ class WordEncoder:
             self._recent.add(again, *self._older.ids_of(places))
             missing = [w for w in missing if w not in older]
         if missing:
-            found = self._encode_words(missing)
-            ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))])
-            self._recent.add(missing, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=ends[-1]), ends)
+            self._learn(missing)
         return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
 
     def _encode_even(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +132,8 @@ class WordEncoder:
         coded = words.dictionary_encode()
         first = words.take(pa.array(ends[:-1])).dictionary_encode()
         # Two key sets: words with the space before them, and first words without one.
-        distinct = [" " + w for w in coded.dictionary.to_pylist()] + first.dictionary.to_pylist()
+        distinct = [" " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)] \
+            + first.dictionary.to_numpy(zero_copy_only=False).tolist()
         which = coded.indices.to_numpy().astype(np.int64)
         which[ends[:-1]] = len(coded.dictionary) + first.indices.to_numpy()
         # Duplicates between the two key sets (a first word that starts with a space) cannot
