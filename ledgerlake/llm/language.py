@@ -43,7 +43,7 @@ def fit_dictionaries(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")) \
         .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= DICTIONARY_DOCUMENTS)
-    words = F.array_distinct(F.split(text_col, r"\\s+"))
+    words = F.array_distinct(F.split(text_col, r"\s+"))
     drawn = F.slice(F.array_sort(F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("order"), w.alias("word")))),
                     1, DOCUMENT_WORDS)
     texts = usable.select(F.col(id_col).alias("id"), F.col(text_col)).join(chosen, "id") \
