@@ -12,6 +12,8 @@ from ledgerlake.functions.crypto import canonical_json
 # 64 hex digits of a SHA-256 digest cut into lanes of at most 15 hex digits,
 # so each lane fits a long and lane sums stay exact in decimal(38,0).
 _LANES = [(1, 15), (16, 15), (31, 15), (46, 15), (61, 4)]
+#: What ``content_fingerprint`` gives for a table without rows.
+EMPTY_FINGERPRINT = hashlib.sha256(":".join("0" * (len(_LANES) + 1)).encode()).hexdigest()
 
 
 def row_digests(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -29,16 +31,16 @@ def content_fingerprint(df: DataFrame, columns: list[str] | None = None) -> Data
     return digest_fingerprint(row_digests(df, columns))
 
 
-def digest_fingerprint(d: DataFrame) -> DataFrame:
-    """``content_fingerprint`` over a ready column ``digest`` of hex SHA-256 values."""
+def digest_fingerprint(d: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``content_fingerprint`` over a ready column ``digest`` of hex SHA-256 values, one row per group of ``by``."""
     lanes = [F.conv(F.substring("digest", start, length), 16, 10).cast("decimal(38,0)")
              for start, length in _LANES]
-    sums = d.agg(F.count(F.lit(1)).alias("rows"),
+    sums = d.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
                  *[F.coalesce(F.sum(x), F.lit(0).cast("decimal(38,0)")).alias(f"l{i}")
                    for i, x in enumerate(lanes)])
     text = F.concat_ws(":", F.col("rows").cast("string"),
                        *[F.col(f"l{i}").cast("string") for i in range(len(lanes))])
-    return sums.select(F.col("rows").cast("bigint"), F.sha2(text, 256).alias("fingerprint"))
+    return sums.select(*by, F.col("rows").cast("bigint"), F.sha2(text, 256).alias("fingerprint"))
 
 
 def sorted_digest_fingerprint(df: DataFrame, columns: list[str] | None = None) -> tuple[int, str]:

@@ -10,12 +10,12 @@ Versions can be listed, verified, read, compared and restored.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import hashlib
 import re
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +24,13 @@ from ledgerlake.functions.crypto import KeyRing, canonical_json, canonical_json_
 from ledgerlake.functions.money import discount_above_gross
 from ledgerlake.functions.numbers import iso_date
 from ledgerlake.functions.text import is_blank, normalize_label
-from ledgerlake.operators.fingerprint import content_fingerprint, digest_fingerprint
-from ledgerlake.operators.rules import Rule, any_null, collect_counts, repeated_key_rows, \
+from ledgerlake.operators.fingerprint import EMPTY_FINGERPRINT, content_fingerprint, digest_fingerprint
+from ledgerlake.operators.rules import Rule, any_null, collect_counts, reasons, repeated_key_rows, \
     violation_counts
 from ledgerlake.plans.audit import AuditTrail
 from ledgerlake.sources import files
-from ledgerlake.sources.tables import read_table, require_columns
-from ledgerlake.session import table_job
+from ledgerlake.sources.tables import path_exists, read_table, require_columns
+from ledgerlake.session import table_job, work_dir
 
 SOURCE_COLUMNS = ["order_id", "sale_date", "customer", "contact", "category", "quantity",
                   "unit_price_cents", "unit_cost_cents", "discount_cents", "status"]
@@ -111,8 +111,11 @@ def customer_pseudonyms(source: DataFrame, keys: KeyRing) -> DataFrame:
     return pseudonymize(customers, keys, "customer", "pseudonym")
 
 
-def minimize(source: DataFrame, keys: KeyRing) -> DataFrame:
-    """Completed orders in publishable form; contact, status and unit amounts never leave."""
+def minimize(source: DataFrame, keys: KeyRing, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Completed orders in publishable form; contact, status and unit amounts never leave.
+
+    ``keep`` names further columns to carry along.
+    """
     done = source.where(F.col("status") == F.lit("completed"))
     c = F.col
     revenue = c("quantity") * c("unit_price_cents") - c("discount_cents")
@@ -120,9 +123,9 @@ def minimize(source: DataFrame, keys: KeyRing) -> DataFrame:
     shaped = pseudonymize(done, keys).select(
         "order_id", "sale_date", "customer_pseudonym",
         normalize_label(c("category")).alias("category"), "quantity",
-        revenue.alias("revenue_cents"), cost.alias("cost_cents"))
+        revenue.alias("revenue_cents"), cost.alias("cost_cents"), *keep)
     return shaped.withColumn("profit_cents", c("revenue_cents") - c("cost_cents")) \
-        .select(*PUBLISHED_COLUMNS)
+        .select(*PUBLISHED_COLUMNS, *keep)
 
 
 def extract_period(source: DataFrame, start: str, end: str) -> DataFrame:
@@ -142,10 +145,11 @@ def check_period(start: str, end: str) -> None:
 
 # ---------------------------------------------------------------- encrypted raw copy
 
-def encrypt_rows(df: DataFrame, keys: KeyRing, key_cols: list[str]) -> DataFrame:
-    """(key columns, sealed): AES-GCM of each row's canonical JSON; GCM authenticates it."""
+def encrypt_rows(df: DataFrame, keys: KeyRing, key_cols: list[str],
+                 columns: list[str] | None = None) -> DataFrame:
+    """(key columns, sealed): AES-GCM of the canonical JSON of each row's ``columns``; GCM authenticates it."""
     spark = df.sparkSession
-    payload = canonical_json(df)
+    payload = canonical_json(df, columns)
     keyed = df.select(*key_cols, payload.alias("_json")).crossJoin(
         F.broadcast(keys.aes_frame(spark, "encryption")))
     return keyed.select(*key_cols, F.aes_encrypt(F.col("_json"), F.col("_aes_key"),
@@ -163,6 +167,23 @@ def decrypt_rows(sealed: DataFrame, keys: KeyRing) -> DataFrame:
 
 # ---------------------------------------------------------------- the version store
 
+FILE_COLUMNS = ["file", "bytes", "sha256"]
+PART_SCHEMAS = {
+    "published": "order_id bigint, sale_date string, customer_pseudonym string, category string, quantity bigint, "
+                 "revenue_cents bigint, cost_cents bigint, profit_cents bigint",
+    "raw": "order_id bigint, sealed binary",
+    "files": "file string, bytes bigint, sha256 string"}
+NO_ROWS = {"rows": 0, "fingerprint": EMPTY_FINGERPRINT}
+
+
+def invalid_rows(extract: DataFrame, by: str) -> DataFrame:
+    """(by, source_rows, invalid_rows): rows that break at least one source rule, each counted once."""
+    per_id = extract.groupBy(by, "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(reasons(governance_rules()) != "").alias("broken"))
+    repeated = F.when(F.col("n") > 1, F.col("n")).otherwise(F.col("broken"))
+    return per_id.groupBy(by).agg(F.sum("n").alias("source_rows"), F.sum(repeated).alias("invalid_rows"))
+
+
 class PublicationRefused(RuntimeError):
     """The extract broke a source rule; no version was written."""
 
@@ -172,7 +193,12 @@ class VerificationFailed(RuntimeError):
 
 
 class GovernedStore:
-    """Versions, catalog, active pointer, serving table and audit trail under one folder."""
+    """Versions, catalog, active pointer, serving table and audit trail under one folder.
+
+    Each part of the versions (published rows, sealed raw copy, description, file
+    list, manifest, catalog entry) is one table partitioned by version, so that
+    many versions can be published and verified in single passes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: KeyRing = EXAMPLE_KEYS):
         self.spark = spark
@@ -180,21 +206,31 @@ class GovernedStore:
         self.keys = keys
         self.audit = AuditTrail(spark, f"{self.root}/audit", keys, chain_id="governance")
 
-    def _vdir(self, version: str) -> str:
-        return f"{self.root}/versions/{version}"
+    def part(self, name: str, version: str | None = None) -> str:
+        """The folder of one part, of all versions or of one."""
+        return f"{self.root}/{name}" + (f"/version={version}" if version else "")
 
-    def _read_records(self, path: str) -> list[dict]:
-        try:
-            return files.read_json_records(self.spark, path)
-        except AnalysisException:
-            return []
+    def _rows(self, name: str, versions: list[str]) -> DataFrame:
+        """A part's rows of some versions, with their ``version``."""
+        schema = f"{PART_SCHEMAS[name]}, version string"
+        if not path_exists(self.spark, self.part(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.part(name)).where(F.col("version").isin(versions))
+
+    def _write_records(self, name: str, records: dict[str, list[dict]]) -> None:
+        rows = [(version, canonical_json_text(r)) for version, own in records.items() for r in own]
+        self.spark.createDataFrame(rows, "version string, value string").coalesce(1) \
+            .write.mode("append").partitionBy("version").text(self.part(name))
+
+    def _read_records(self, folder: str, inner: str = "") -> list[dict]:
+        return files.read_json_records(self.spark, folder + inner) if path_exists(self.spark, folder) else []
 
     def catalog(self) -> list[dict]:
         """Catalog entries, one per version (small: grows by one per publication)."""
-        return sorted(self._read_records(f"{self.root}/catalog/*"), key=lambda r: r["version"])
+        return sorted(self._read_records(self.part("catalog")), key=lambda r: r["version"])
 
     def active_version(self) -> str | None:
-        moves = self._read_records(f"{self.root}/active/*")
+        moves = self._read_records(f"{self.root}/active", "/*")
         return max(moves, key=lambda r: r["at_ns"])["version"] if moves else None
 
     def _set_active(self, version: str) -> None:
@@ -205,129 +241,176 @@ class GovernedStore:
     # -- publish ------------------------------------------------------------
     def publish(self, source: DataFrame, start: str = "2024-01-01", end: str = "2025-12-31",
                 role: str = "engineer") -> str:
-        """Gate, minimise, encrypt, write once, sign, catalog, activate and audit."""
-        details = {"start": start, "end": end}
+        """Publish one period as a new version; a row that breaks a source rule refuses it."""
+        version = self.publish_periods(source, [(start, end)], role)[0]["version"]
+        if version is None:
+            counts = collect_counts(governance_gate(extract_period(source, start, end)))
+            raise PublicationRefused(f"source rules broken: { {k: v for k, v in counts.items() if v} }")
+        return version
+
+    def publish_periods(self, source: DataFrame, periods: list[tuple[str, str]],
+                        role: str = "engineer") -> list[dict]:
+        """Publish each period as a version of its own, all in one pass over the source.
+
+        Gates, minimises, encrypts, writes once, signs, catalogs, activates and audits.
+        A period in which a row breaks a source rule gets no version. Returns, per
+        period, ``start``, ``end``, ``source_rows``, ``invalid_rows`` and ``version``.
+        """
+        reports = [{"start": start, "end": end} for start, end in periods]
         try:
             require_columns(source, SOURCE_COLUMNS)
-            extract = extract_period(source, start, end)
-            counts = collect_counts(governance_gate(extract))
-            broken = {k: v for k, v in counts.items() if v}
-            if broken:
-                raise PublicationRefused(f"source rules broken: {broken}")
-            version = self._next_version()
-            vdir = self._vdir(version)
-            published = minimize(extract, self.keys)
-            published.write.mode("errorifexists").option("maxRecordsPerFile", 1_000_000) \
-                .parquet(f"{vdir}/published")
-            encrypt_rows(extract, self.keys, ["order_id"]).write.mode("errorifexists") \
-                .option("maxRecordsPerFile", 1_000_000).parquet(f"{vdir}/raw")
-            query = ("SELECT * FROM governed_source WHERE sale_date BETWEEN :start AND :end")
-            files.write_json_records(self.spark, [
-                {"kind": "query", "content": query, "parameters": details},
-                {"kind": "schema", "content": SOURCE_COLUMNS},
-                {"kind": "catalog", "content": PUBLISHED_COLUMNS},
-                {"kind": "policy", "content": POLICY}], f"{vdir}/meta")
-            stored = self.spark.read.parquet(f"{vdir}/published")
-            figures = stored.agg(F.count(F.lit(1)).alias("rows"),
-                                 *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
-                                   ("revenue_cents", "cost_cents", "profit_cents")]) \
-                .crossJoin(content_fingerprint(stored).select("fingerprint")).first()
-            raw_fp = content_fingerprint(extract).first()
-            pub_fp = figures
-            body = {"version": version, "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-                    "parameters": details,
-                    "figures": {k: figures[k] for k in ("rows", "revenue_cents", "cost_cents",
-                                                        "profit_cents")},
-                    "published_fingerprint": pub_fp["fingerprint"],
-                    "raw_fingerprint": raw_fp["fingerprint"], "raw_rows": raw_fp["rows"],
-                    "files": self._file_list(vdir)}
-            body["signature"] = hmac_sha256_hex(self.keys.raw("manifest"), canonical_json_text(body))
-            text = canonical_json_text(body)
-            files.write_json_records(self.spark, [body], f"{vdir}/manifest")
-            files.write_json_records(self.spark, [{
-                "version": version, "created_at": body["created_at"],
-                "manifest_hash": hashlib.sha256(text.encode("utf-8")).hexdigest(),
-                "rows": figures["rows"], "revenue_cents": figures["revenue_cents"]}],
-                f"{self.root}/catalog/{version}")
-            self._set_active(version)
+            for start, end in periods:
+                check_period(start, end)
+            if any(a[1] >= b[0] for a, b in zip(sorted(periods), sorted(periods)[1:])):
+                raise ValueError("periods published together must not overlap")
+            period = F.coalesce(*[F.when(F.col("sale_date").between(F.lit(start), F.lit(end)), F.lit(i))
+                                  for i, (start, end) in enumerate(periods)])
+            extract = source.withColumn("period", period).where("period IS NOT NULL")
+            counts = {r["period"]: r for r in invalid_rows(extract, "period").collect()}
+            for i, report in enumerate(reports):
+                own = counts.get(i)
+                report |= {"source_rows": own["source_rows"] if own else 0,
+                           "invalid_rows": own["invalid_rows"] if own else 0, "version": None}
+            good = [r for r in reports if not r["invalid_rows"]]
+            for report, version in zip(good, self._free_versions(len(good)), strict=True):
+                report["version"] = version
+            if good:
+                names = F.create_map(*[F.lit(x) for i, r in enumerate(reports) if r["version"]
+                                       for x in (i, r["version"])])
+                chosen = extract.withColumn("version", names[F.col("period")]).where("version IS NOT NULL")
+                self._store(chosen.drop("period"), good)
+                self._set_active(good[-1]["version"])
         except Exception as exc:
-            status = "denied" if isinstance(exc, PublicationRefused) else "failed"
-            self.audit.append(role, "publish", status, {**details, "error": str(exc)[:300]})
+            self.audit.append_all(role, "publish", [("failed", {"start": start, "end": end, "error": str(exc)[:300]})
+                                                    for start, end in periods])
             raise
-        self.audit.append(role, "publish", "ok", {**details, "version": version})
-        return version
+        self.audit.append_all(role, "publish", [("ok" if r["version"] else "denied", r) for r in reports])
+        return reports
 
-    def _next_version(self) -> str:
-        """The first free name after the published versions; one that died half-way keeps its own."""
-        number = len(self.catalog()) + 1
-        while True:
-            version = f"v{number:04d}"
-            try:
-                self.spark.read.format("binaryFile").load(self._vdir(version))
-            except AnalysisException:
-                return version
+    def _free_versions(self, count: int) -> list[str]:
+        """The next names; one that a publication left behind half-way is never used again."""
+        found, number = [], len(self.catalog())
+        while len(found) < count:
             number += 1
-
-    def _file_list(self, vdir: str) -> list[dict]:
-        """Hashes of the version's data, raw copy and metadata files (one row per file)."""
-        try:
-            rows = files.file_hashes(self.spark, vdir, ["published", "raw", "meta"]).collect()
-        except AnalysisException:  # a whole part folder is gone
-            return []
-        return sorted(({"file": r["file"], "bytes": r["bytes"], "sha256": r["sha256"]}
-                       for r in rows), key=lambda x: x["file"])
+            version = f"v{number:04d}"
+            if not any(path_exists(self.spark, self.part(p, version)) for p in ("published", "raw", "meta")):
+                found.append(version)
+        return found
+
+    def _store(self, extract: DataFrame, reports: list[dict]) -> None:
+        """Write everything that belongs to the versions in ``extract``, the catalog entries last."""
+        versions = [r["version"] for r in reports]
+        for name, rows in (("published", minimize(extract, self.keys, keep=("version",))),
+                           ("raw", encrypt_rows(extract, self.keys, ["order_id", "version"], SOURCE_COLUMNS))):
+            rows.write.mode("append").partitionBy("version").option("maxRecordsPerFile", 1_000_000) \
+                .parquet(self.part(name))
+        self._write_records("meta", {r["version"]: [
+            {"kind": "query", "content": "SELECT * FROM governed_source WHERE sale_date BETWEEN :start AND :end",
+             "parameters": {"start": r["start"], "end": r["end"]}},
+            {"kind": "schema", "content": SOURCE_COLUMNS}, {"kind": "catalog", "content": PUBLISHED_COLUMNS},
+            {"kind": "policy", "content": POLICY}] for r in reports})
+        self._hashes(versions).write.mode("append").partitionBy("version").parquet(self.part("files"))
+
+        money = ("revenue_cents", "cost_cents", "profit_cents")
+        stored = self._rows("published", versions)
+        totals = stored.groupBy("version").agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in money])
+        figures = {r["version"]: {c: r[c] for c in ("rows", *money)} for r in totals.collect()}
+        prints = {name: self._fingerprints(rows, columns) for name, rows, columns in (
+            ("published", stored, PUBLISHED_COLUMNS), ("raw", extract, SOURCE_COLUMNS),
+            ("files", self._rows("files", versions), FILE_COLUMNS))}
+        manifests, entries = {}, {}
+        for report in reports:
+            version = report["version"]
+            body = {"version": version, "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+                    "parameters": {"start": report["start"], "end": report["end"]},
+                    "figures": figures.get(version, dict.fromkeys(("rows", *money), 0)),
+                    **{name: own.get(version, NO_ROWS) for name, own in prints.items()}}
+            body["signature"] = hmac_sha256_hex(self.keys.raw("manifest"), canonical_json_text(body))
+            manifests[version] = [body]
+            entries[version] = [{
+                "version": version, "created_at": body["created_at"],
+                "manifest_hash": hashlib.sha256(canonical_json_text(body).encode("utf-8")).hexdigest(),
+                "rows": body["figures"]["rows"], "revenue_cents": body["figures"]["revenue_cents"]}]
+        self._write_records("manifest", manifests)
+        self._write_records("catalog", entries)
+
+    def _fingerprints(self, rows: DataFrame, columns: list[str]) -> dict[str, dict]:
+        """Per version the number of rows and their order-free fingerprint."""
+        digests = rows.select("version", F.sha2(canonical_json(rows, columns), 256).alias("digest"))
+        return {r["version"]: {"rows": r["rows"], "fingerprint": r["fingerprint"]}
+                for r in digest_fingerprint(digests, by=("version",)).collect()}
+
+    def _hashes(self, versions: list[str]) -> DataFrame:
+        """(file, bytes, sha256, version) of every data, raw copy and description file as it is now."""
+        parts = [f"{p}/version={v}" for v in versions for p in ("published", "raw", "meta")]
+        parts = [p for p in parts if path_exists(self.spark, f"{self.root}/{p}")]
+        if not parts:
+            return self._rows("files", [])
+        return files.file_hashes(self.spark, self.root, parts) \
+            .withColumn("version", F.regexp_extract("file", "version=([^/]+)", 1))
 
     # -- verify and read ----------------------------------------------------
     def verify(self, version: str) -> list[tuple[str, bool, str]]:
         """Ordered integrity checks; each is (check, passed, detail). Stops at the first failure."""
-        results = []
-
-        def check(name: str, ok: bool, detail: str = "") -> bool:
-            results.append((name, bool(ok), detail))
-            return bool(ok)
-
-        if not VERSION_NAME.match(version or ""):
-            raise ValueError(f"version must match vNNNN, got {version!r}")
-        vdir = self._vdir(version)
-        manifests = self._read_records(f"{vdir}/manifest")
-        entry = next((c for c in self.catalog() if c["version"] == version), None)
-        if not check("manifest_present", bool(manifests) and entry is not None,
-                     "manifest and catalog entry"):
-            return results
-        body = manifests[0]
-        current = self._file_list(vdir)
-        recorded = {f["file"]: f for f in body["files"]}
-        present = {f["file"]: f for f in current}
-        missing = sorted(set(recorded) - set(present))
-        if not check("files_present", not missing, f"missing {missing[:5]}" if missing else ""):
-            return results
-        text = canonical_json_text(body)
-        if not check("manifest_matches_catalog",
-                     hashlib.sha256(text.encode("utf-8")).hexdigest() == entry["manifest_hash"]):
-            return results
-        unsigned = {k: v for k, v in body.items() if k != "signature"}
-        expected = hmac_sha256_hex(self.keys.raw("manifest"), canonical_json_text(unsigned))
-        if not check("signature_valid", expected == body.get("signature")):
-            return results
-        if not check("version_and_files_match",
-                     body["version"] == version and set(recorded) == set(present)):
-            return results
-        bad = [f for f in recorded if recorded[f]["sha256"] != present[f]["sha256"]]
-        if not check("file_hashes_match", not bad, f"changed {bad[:5]}"):
-            return results
-        plain = decrypt_rows(self.spark.read.parquet(f"{vdir}/raw"), self.keys)
-        undecryptable = plain.where(F.col("plain").isNull()).limit(1).count()
-        if not check("raw_copy_decrypts", undecryptable == 0):
-            return results
-        fp = digest_fingerprint(plain.select(F.sha2("plain", 256).alias("digest"))).first()
-        check("raw_copy_matches", fp["fingerprint"] == body["raw_fingerprint"]
-              and fp["rows"] == body["raw_rows"])
+        return self.verify_versions([version])[version]
+
+    def verify_versions(self, versions: list[str]) -> dict[str, list[tuple[str, bool, str]]]:
+        """The checks of ``verify`` for many versions in common passes over their files."""
+        for version in versions:
+            if not VERSION_NAME.match(version or ""):
+                raise ValueError(f"version must match vNNNN, got {version!r}")
+        manifests = {m["version"]: m for m in self._read_records(self.part("manifest"))}
+        catalog = {c["version"]: c for c in self.catalog()}
+        listed = self._rows("files", versions)
+        then = listed.select("version", "file", F.col("sha256").alias("then"))
+        now = self._hashes(versions).select("version", "file", F.col("sha256").alias("now"))
+        missing, changed = F.col("now").isNull(), F.col("then") != F.col("now")
+        compared = {r["version"]: r for r in then.join(now, ["version", "file"], "full_outer").groupBy("version").agg(
+            F.min(F.when(missing, F.col("file"))).alias("missing"),
+            F.min(F.when(F.col("then").isNull(), F.col("file"))).alias("unlisted"),
+            F.min(F.when(changed, F.col("file"))).alias("changed")).collect()}
+        lists = self._fingerprints(listed, FILE_COLUMNS)
+        plain = decrypt_rows(self._rows("raw", versions), self.keys)
+        opened = digest_fingerprint(plain.select("version", F.sha2("plain", 256).alias("digest")), by=("version",))
+        sealed = plain.groupBy("version").agg(F.count_if(F.col("plain").isNull()).alias("closed"))
+        raw = {r["version"]: r for r in opened.join(sealed, "version").collect()}
+
+        def checks(version: str):
+            body, entry, files_ = manifests.get(version), catalog.get(version), compared.get(version)
+            yield "manifest_present", bool(body and entry), "manifest and catalog entry"
+            yield "files_present", files_ is not None and files_["missing"] is None, \
+                f"missing {files_['missing'] if files_ else 'all files'}"
+            text = canonical_json_text(body)
+            yield "manifest_matches_catalog", \
+                hashlib.sha256(text.encode("utf-8")).hexdigest() == entry["manifest_hash"], ""
+            unsigned = canonical_json_text({k: v for k, v in body.items() if k != "signature"})
+            yield "signature_valid", hmac_sha256_hex(self.keys.raw("manifest"), unsigned) == body.get("signature"), ""
+            yield "version_and_files_match", body["version"] == version and files_["unlisted"] is None \
+                and lists.get(version, NO_ROWS) == body["files"], f"not listed: {files_['unlisted']}"
+            yield "file_hashes_match", files_["changed"] is None, f"changed {files_['changed']}"
+            own = raw.get(version, {"closed": 0, **NO_ROWS})
+            yield "raw_copy_decrypts", not own["closed"], ""
+            yield "raw_copy_matches", {k: own[k] for k in NO_ROWS} == body["raw"], ""
+
+        results = {}
+        for version in versions:
+            results[version] = []
+            for name, passed, detail in checks(version):
+                results[version].append((name, bool(passed), "" if passed else detail))
+                if not passed:
+                    break
         return results
 
-    def require_verified(self, version: str) -> None:
-        failed = [r for r in self.verify(version) if not r[1]]
-        if failed:
-            raise VerificationFailed(f"{version}: {failed[0][0]} failed {failed[0][2]}")
+    def require_verified(self, *versions: str) -> None:
+        for version, checks in self.verify_versions(list(versions)).items():
+            for name, passed, detail in checks:
+                if not passed:
+                    raise VerificationFailed(f"{version}: {name} failed {detail}")
+
+    def figures(self, versions: list[str]) -> dict[str, dict]:
+        """Row count and money sums stored with each version, verified first."""
+        self.require_verified(*versions)
+        return {m["version"]: m["figures"] for m in self._read_records(self.part("manifest")) if m["version"] in versions}
 
     def read(self, version: str | None = None) -> DataFrame:
         """Verified rows of a version (default: the active one)."""
@@ -339,7 +422,7 @@ class GovernedStore:
         if version not in {c["version"] for c in self.catalog()}:
             raise ValueError(f"unknown version {version}")
         self.require_verified(version)
-        return self.spark.read.parquet(f"{self._vdir(version)}/published")
+        return self._rows("published", [version]).drop("version")
 
     def list_versions(self) -> DataFrame:
         """Rows, revenue, creation time and active flag per version (not verified)."""
@@ -421,7 +504,6 @@ PUBLICATIONS = [("2024-01-01", "2024-06-30"), ("2024-01-01", "2024-12-31"),
 
 def _published_store(spark: SparkSession, tables_dir: str) -> GovernedStore:
     """A fresh store after publishing the three example periods (refused ones skipped)."""
-    from ledgerlake.session import work_dir
     store = GovernedStore(spark, work_dir(spark, "governed"))
     source = _source(spark, tables_dir)
     for start, end in PUBLICATIONS:
@@ -451,14 +533,13 @@ def minimize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_version_job(spark: SparkSession, tables_dir: str, start: str = "2024-01-01",
                         end: str = "2025-12-31") -> DataFrame:
     """Publish one period into a fresh store; a refused publication returns no rows."""
-    from ledgerlake.session import work_dir
     store = GovernedStore(spark, work_dir(spark, "governed"))
     source = _source(spark, tables_dir)
     try:
         version = store.publish(source, start, end)
     except PublicationRefused:
         return minimize(source.limit(0), EXAMPLE_KEYS)
-    return spark.read.parquet(f"{store._vdir(version)}/published")
+    return store.read(version)
 
 
 @table_job
@@ -492,25 +573,52 @@ def encrypt_raw_copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, sizes and hashes recorded in the signed manifest of each published version."""
     store = _published_store(spark, tables_dir)
-    rows = []
-    for entry in store.catalog():
-        body = store._read_records(f"{store._vdir(entry['version'])}/manifest")[0]
-        for f in body["files"]:
-            rows.append((entry["version"], f["file"], int(f["bytes"]), f["sha256"],
-                         int(body["figures"]["rows"]), body["signature"]))
-    return spark.createDataFrame(rows, "version string, file string, bytes bigint, "
-                                       "sha256 string, rows bigint, signature string")
+    signed = [(m["version"], int(m["figures"]["rows"]), m["signature"]) for m in store._read_records(store.part("manifest"))]
+    listed = store._rows("files", [version for version, _, _ in signed])
+    return listed.join(F.broadcast(spark.createDataFrame(signed, "version string, rows bigint, signature string")), "version")
 
 
 @table_job
 def verify_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _published_store(spark, tables_dir)
-    rows = [(e["version"], name, ok, detail) for e in store.catalog()
-            for name, ok, detail in store.verify(e["version"])]
+    found = store.verify_versions([e["version"] for e in store.catalog()])
+    rows = [(version, *check) for version, checks in found.items() for check in checks]
     return spark.createDataFrame(rows, "version string, check string, passed boolean, "
                                        "detail string")
 
 
+def calendar_months(first: str, last: str) -> list[tuple[str, str]]:
+    """First and last day of every month from ``first`` to ``last`` (both ``YYYY-MM``)."""
+    (year, month), end, found = map(int, first.split("-")), last, []
+    while f"{year:04d}-{month:02d}" <= end:
+        days = calendar.monthrange(year, month)[1]
+        found.append((f"{year:04d}-{month:02d}-01", f"{year:04d}-{month:02d}-{days:02d}"))
+        year, month = (year, month + 1) if month < 12 else (year + 1, 1)
+    return found
+
+
+def monthly_version_report(store: GovernedStore, source: DataFrame, first: str = "2024-01",
+                           last: str = "2025-12") -> DataFrame:
+    """Publish every month as its own version and report its figures; a blocked month has none."""
+    reports = store.publish_periods(source, calendar_months(first, last))
+    figures = store.figures([r["version"] for r in reports if r["version"]])
+    rows = []
+    for r in reports:
+        own = figures.get(r["version"], {})
+        rows.append((r["start"][:7], r["source_rows"], r["invalid_rows"], r["version"],
+                     *(own.get(c) for c in ("rows", "revenue_cents", "cost_cents", "profit_cents"))))
+    return store.spark.createDataFrame(rows, "month string, source_rows bigint, invalid_rows bigint, version string, "
+                                             "completed_orders bigint, revenue_cents bigint, cost_cents bigint, "
+                                             "profit_cents bigint")
+
+
+@table_job
+def monthly_version_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the months of two years into a fresh store and report each of them."""
+    store = GovernedStore(spark, work_dir(spark, "monthly-versions"))
+    return monthly_version_report(store, _source(spark, tables_dir))
+
+
 @table_job
 def list_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published_store(spark, tables_dir).list_versions()

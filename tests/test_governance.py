@@ -89,7 +89,7 @@ def test_publish_diff_restore_and_tamper(spark, workdir):
     listed = {r.version: (r.rows, r.active) for r in store.list_versions().collect()}
     assert listed == {"v0001": (4, True), "v0002": (5, False)}
     # Tamper with one published file: verification must fail.
-    path = store._vdir("v0002") + "/published"
+    path = store.part("published", "v0002")
     data = spark.read.parquet(path).withColumn("quantity", F.col("quantity") + 1)
     data.write.mode("overwrite").parquet(workdir + "/altered")
     spark.read.parquet(workdir + "/altered").write.mode("overwrite").parquet(path)
@@ -114,6 +114,25 @@ def test_refused_and_empty_publications(spark, workdir):
         store.publish(bad, "2026-02-01", "2026-01-01")
 
 
+def test_every_month_is_a_version_of_its_own(spark, workdir):
+    later = [(10, "2026-02-03", "ENTITY_007", "contact_007@example.invalid", "Toys", 1, 900, 500, 0, "completed"),
+             (11, "2026-02-04", "ENTITY_007", None, "Toys", 0, 900, 500, 0, "completed"),
+             (12, "2026-02-05", "ENTITY_007", "contact_007@example.invalid", "Toys", 1, 900, 500, 0, "pending"),
+             (12, "2026-02-06", "ENTITY_007", "contact_007@example.invalid", "Toys", 1, 900, 500, 0, "pending"),
+             (13, "2026-04-30", "ENTITY_008", "contact_008@example.invalid", "Toys", 2, 900, 500, 100, "completed"),
+             (14, "2026-04-31x", "ENTITY_008", "contact_008@example.invalid", "Toys", 2, 900, 500, 100, "completed")]
+    store = gov.GovernedStore(spark, workdir, KEYS)
+    report = gov.monthly_version_report(store, spark.createDataFrame(ORDERS + later, SCHEMA), "2026-01", "2026-05")
+    assert [tuple(r) for r in report.orderBy("month").collect()] == [
+        ("2026-01", 6, 0, "v0001", 4, 57500, 37000, 20500), ("2026-02", 4, 3, None, None, None, None, None),
+        ("2026-03", 0, 0, "v0002", 0, 0, 0, 0), ("2026-04", 1, 0, "v0003", 1, 1700, 1000, 700),
+        ("2026-05", 0, 0, "v0004", 0, 0, 0, 0)]
+    assert store.read("v0003").collect()[0].order_id == 13 and store.read("v0002").count() == 0
+    statuses = [json.loads(r.payload)["status"] for r in store.audit.read().orderBy("seq").collect()]
+    assert statuses == ["ok", "denied", "ok", "ok", "ok"] and store.audit.verify().first().valid
+    assert store.publish(spark.createDataFrame(ORDERS, SCHEMA), "2026-01-01", "2026-01-31") == "v0005"
+
+
 def test_raw_copy_round_trip_and_wrong_key(spark):
     src = spark.createDataFrame(ORDERS, SCHEMA)
     sealed = gov.encrypt_rows(src, KEYS, ["order_id"])
