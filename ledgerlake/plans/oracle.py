@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from ledgerlake.plans.restatement import MONTH_CLOSE_RESTATEMENT_SQL
 from ledgerlake.plans.sales_quarantine import SALES_ROW_QUARANTINE_SQL
+from ledgerlake.streaming.order_progress import ORDER_PROGRESS_SQL
 
 # Java's Unicode white space, spelled out for engines whose \s is ASCII only.
 WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -312,6 +313,44 @@ UNPIVOT (violations FOR rule IN (missing_value, repeated_order_id, id_not_positi
   quantity_out_of_range, money_out_of_range, discount_above_gross, invalid_sale_date,
   status_outside_domain, blank_category, customer_pattern, contact_pattern))
 """
+
+MONTHLY_VERSION_REPORT_SQL = f"""
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS month, strftime(m, '%Y-%m-%d') AS first, strftime(last_day(m), '%Y-%m-%d') AS last
+  FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH) t(m)),
+rows_ AS (
+  SELECT m.month, o.*, count(*) OVER (PARTITION BY m.month, o.order_id) AS copies
+  FROM customer_orders o JOIN months m ON o.sale_date BETWEEN m.first AND m.last),
+judged AS (
+  SELECT *, coalesce(copies = 1 AND order_id > 0 AND quantity BETWEEN 1 AND 100000
+    AND greatest(unit_price_cents, unit_cost_cents, discount_cents) <= 1000000000
+    AND least(unit_price_cents, unit_cost_cents, discount_cents) >= 0
+    AND unit_price_cents IS NOT NULL AND unit_cost_cents IS NOT NULL AND discount_cents IS NOT NULL
+    AND discount_cents::HUGEINT <= quantity::HUGEINT * unit_price_cents::HUGEINT
+    AND regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(sale_date, '%Y-%m-%d') IS NOT NULL
+    AND status IN ('completed', 'pending', 'cancelled')
+    AND regexp_replace(category, '^{WS}+|{WS}+$', '', 'g') <> ''
+    AND regexp_full_match(customer, 'ENTITY_[0-9]{{3,}}')
+    AND regexp_full_match(contact, 'contact_[0-9]{{3,}}@example[.]invalid'), false) AS valid
+  FROM rows_),
+f AS (
+  SELECT month, count(order_id IS NULL) AS source_rows, count(*) FILTER (NOT valid) AS invalid_rows,
+         count(*) FILTER (status = 'completed') AS completed_orders,
+         sum(quantity::HUGEINT * unit_price_cents - discount_cents) FILTER (status = 'completed') AS revenue,
+         sum(quantity::HUGEINT * unit_cost_cents) FILTER (status = 'completed') AS cost
+  FROM judged GROUP BY month),
+r AS (
+  SELECT m.month, coalesce(source_rows, 0) AS source_rows, coalesce(invalid_rows, 0) AS invalid_rows,
+         coalesce(invalid_rows, 0) = 0 AS ok, coalesce(completed_orders, 0) AS completed_orders,
+         coalesce(revenue, 0) AS revenue, coalesce(cost, 0) AS cost
+  FROM months m LEFT JOIN f USING (month))
+SELECT month, source_rows, invalid_rows,
+       CASE WHEN ok THEN 'v' || lpad((count(*) FILTER (ok) OVER (ORDER BY month))::VARCHAR, 4, '0') END AS version,
+       CASE WHEN ok THEN completed_orders END AS completed_orders, CASE WHEN ok THEN revenue::BIGINT END AS revenue_cents,
+       CASE WHEN ok THEN cost::BIGINT END AS cost_cents, CASE WHEN ok THEN (revenue - cost)::BIGINT END AS profit_cents
+FROM r
+"""
+
 VOLUME_ALERT_SQL = _STATES + """,
 t AS (SELECT (SELECT count(*) FROM a) AS rows_a, (SELECT count(*) FROM b) AS rows_b,
              (SELECT coalesce(sum(revenue_cents), 0) FROM a) AS revenue_a,
@@ -521,6 +560,8 @@ def oracle_queries() -> dict[str, str]:
         "volume_alert": VOLUME_ALERT_SQL,
         "current_daily_revenue": CURRENT_DAILY_REVENUE_SQL,
         "sales_kpis": SALES_KPIS_SQL,
+        "monthly_version_report": MONTHLY_VERSION_REPORT_SQL,
+        "streaming_order_progress": ORDER_PROGRESS_SQL,
         "month_close_restatement": MONTH_CLOSE_RESTATEMENT_SQL,
         "sales_load_row_quarantine": SALES_ROW_QUARANTINE_SQL,
     }

@@ -1,9 +1,11 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import changelog as cl
 from ledgerlake.streaming.changelog_stream import run_upsert_stream
+from ledgerlake.streaming.order_progress import OrderProgress, order_progress
 
 SCHEMA = ("event_seq bigint, order_id bigint, sale_date string, category string, quantity bigint, "
           "unit_price_cents bigint, unit_cost_cents bigint, discount_cents bigint, status string, "
@@ -47,3 +49,31 @@ def test_bad_batch_stops_the_stream_and_keeps_state(spark, workdir):
     loader, error = run_upsert_stream(spark, landing, f"{workdir}/state", f"{workdir}/ckpt")
     assert error is not None and loader.cursor == 10
     assert loader.fact().agg(F.max("event_seq")).first()[0] <= 10
+
+
+def test_technical_errors_are_raised(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    with open(f"{landing}/broken.parquet", "w") as f:
+        f.write("not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        run_upsert_stream(spark, landing, f"{workdir}/state", f"{workdir}/ckpt")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        OrderProgress(spark, f"{workdir}/progress").update(landing)
+
+
+def test_progress_ignores_batches_and_restarts(spark, workdir):
+    landing, progress = os.path.join(workdir, "landing"), OrderProgress(spark, f"{workdir}/progress")
+    log = _events(spark, 1, 30, bad_at=15).withColumn(
+        "changed_at", F.concat(F.lit("2026-01-01T00:"), F.lpad((F.col("event_seq") * 37 % 60).cast("string"), 2, "0"),
+                               F.lit(":00.000007-03:00"))).checkpoint()
+    _land(log.where("event_seq > 20"), landing)
+    assert progress.update(landing).count() == 7
+    _land(log.where("event_seq <= 9"), landing)
+    _land(log.where("event_seq between 10 and 20"), landing)
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    got = key(progress.update(landing))
+    assert got == key(order_progress(log)) == key(progress.update(landing))
+    assert sum(r[1] for r in got) == 29 and got[0][2].microsecond == 7 and got[0][2].hour == 3
+    aside = spark.read.parquet(progress.set_aside).collect()
+    assert [(r.event_seq, r.reasons) for r in aside] == [(15, "status_outside_domain;")]
