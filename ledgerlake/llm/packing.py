@@ -31,7 +31,7 @@ CAPACITY = 2048
 #: Padding a window may keep before one of its documents is cut instead.
 MAX_SLACK = 8
 #: Tokens packed together; a task holds one group in memory (4 bytes a token).
-GROUP_TOKENS = 1 << 22
+GROUP_TOKENS = 1 << 21
 ROWS_PER_BATCH = 2000
 #: Room for the sequences of one partition in ``sequence_id``.
 PARTITION_SHIFT = 33

@@ -20,9 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words a worker remembers; of more, those not met lately go. Only speed depends on it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: Characters of text encoded at a time (one longer text is encoded alone).
-CHARS_AT_ONCE = 4 << 20
+CHARS_AT_ONCE = 1 << 20
 
 #: Stands between words that are encoded together, and how many those are.
 DIVIDER = "~"
@@ -82,6 +82,11 @@ class WordEncoder:
     def _forget(self) -> None:
         self._recent, self._older = WordMemory(), WordMemory()
 
+    def rest(self) -> None:
+        """Give back the room of words not met lately and of finished batches."""
+        self._older = WordMemory()
+        pa.default_memory_pool().release_unused()
+
     def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         """Ids of whole texts."""
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -188,3 +193,5 @@ def encoded_documents(source: Iterator[pa.RecordBatch], tokenizer_json: bytes,
         for run in text_runs(batch.column(1)):
             ids, ends = encoder.encode(batch.column(1)[run])
             yield doc_ids[run], np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
+    # The worker process lives on and may serve other stages next.
+    encoder.rest()
