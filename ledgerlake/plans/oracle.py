@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from ledgerlake.plans.restatement import MONTH_CLOSE_RESTATEMENT_SQL
 from ledgerlake.plans.sales_quarantine import SALES_ROW_QUARANTINE_SQL
-from ledgerlake.streaming.order_progress import ORDER_PROGRESS_SQL
 
 # Java's Unicode white space, spelled out for engines whose \s is ASCII only.
 WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -314,6 +313,26 @@ UNPIVOT (violations FOR rule IN (missing_value, repeated_order_id, id_not_positi
   status_outside_domain, blank_category, customer_pattern, contact_pattern))
 """
 
+ORDER_PROGRESS_SQL = f"""
+WITH good AS (
+  SELECT *, changed_at::TIMESTAMPTZ AS moment,
+         row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) AS nth
+  FROM order_events
+  WHERE regexp_full_match(changed_at, '.*(Z|[+-][0-9]{{2}}:[0-9]{{2}})') AND try_cast(changed_at AS TIMESTAMPTZ) IS NOT NULL
+    AND regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(sale_date, '%Y-%m-%d') IS NOT NULL
+    AND regexp_replace(category, '^{WS}+|{WS}+$', '', 'g') <> '' AND status IN ('completed', 'pending', 'cancelled')
+    AND least(event_seq, order_id, quantity) > 0 AND least(unit_price_cents, unit_cost_cents, discount_cents) >= 0
+    AND greatest(event_seq, order_id, quantity, unit_price_cents, unit_cost_cents, discount_cents) <= 1000000000
+    AND discount_cents <= quantity * unit_price_cents
+    AND quantity * greatest(unit_price_cents, unit_cost_cents) <= 1000000000000)
+SELECT order_id, count(*) AS events, min(moment) AS first_event_at,
+       min(moment) FILTER (status = 'completed') AS first_completed_at, max(event_seq) AS event_seq,
+       max(sale_date::DATE) FILTER (nth = 1) AS sale_date,
+       max(lower(regexp_replace(category, '^{WS}+|{WS}+$', '', 'g'))) FILTER (nth = 1) AS category, max(status) FILTER (nth = 1) AS status,
+       max(quantity * unit_price_cents - discount_cents) FILTER (nth = 1) AS revenue_cents
+FROM good GROUP BY order_id
+"""
+
 MONTHLY_VERSION_REPORT_SQL = f"""
 WITH months AS (
   SELECT strftime(m, '%Y-%m') AS month, strftime(m, '%Y-%m-%d') AS first, strftime(last_day(m), '%Y-%m-%d') AS last

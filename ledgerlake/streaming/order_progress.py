@@ -28,26 +28,6 @@ PROGRESS_SCHEMA = ("order_id bigint, events bigint, first_event_at timestamp, fi
                    "event_seq bigint, sale_date date, category string, status string, revenue_cents bigint")
 _NEWEST = ["event_seq", "sale_date", "category", "status", "revenue_cents"]
 
-ORDER_PROGRESS_SQL = """
-WITH good AS (
-  SELECT *, changed_at::TIMESTAMPTZ AS moment,
-         row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) AS nth
-  FROM order_events
-  WHERE regexp_full_match(changed_at, '.*(Z|[+-][0-9]{2}:[0-9]{2})') AND try_cast(changed_at AS TIMESTAMPTZ) IS NOT NULL
-    AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(sale_date, '%Y-%m-%d') IS NOT NULL
-    AND trim(category, e' \\t\\n\\r') <> '' AND status IN ('completed', 'pending', 'cancelled')
-    AND least(event_seq, order_id, quantity) > 0 AND least(unit_price_cents, unit_cost_cents, discount_cents) >= 0
-    AND greatest(event_seq, order_id, quantity, unit_price_cents, unit_cost_cents, discount_cents) <= 1000000000
-    AND discount_cents <= quantity * unit_price_cents
-    AND quantity * greatest(unit_price_cents, unit_cost_cents) <= 1000000000000)
-SELECT order_id, count(*) AS events, min(moment) AS first_event_at,
-       min(moment) FILTER (status = 'completed') AS first_completed_at, max(event_seq) AS event_seq,
-       max(sale_date::DATE) FILTER (nth = 1) AS sale_date,
-       max(lower(trim(category, e' \\t\\n\\r'))) FILTER (nth = 1) AS category, max(status) FILTER (nth = 1) AS status,
-       max(quantity * unit_price_cents - discount_cents) FILTER (nth = 1) AS revenue_cents
-FROM good GROUP BY order_id
-"""
-
 
 def judged_events(events: DataFrame) -> DataFrame:
     """Change-log events with ``reasons``, the codes of all rules an event breaks by itself ('' for none).
@@ -113,4 +93,6 @@ class OrderProgress:
 @table_job
 def streaming_order_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the change log as a stream into a fresh progress table and return it."""
-    return OrderProgress(spark, work_dir(spark, "order-progress")).update(table_path(tables_dir, "order_events"))
+    # A stream takes a folder or a pattern; the table may be a single file, which the pattern names.
+    log = table_path(tables_dir, "{order_events}")
+    return OrderProgress(spark, work_dir(spark, "order-progress")).update(log)
