@@ -185,8 +185,11 @@ def split_profile(split: DataFrame, clean_cutoffs: DataFrame) -> DataFrame:
     return per.crossJoin(F.broadcast(clean_cutoffs.select("validation_cut", "test_cut")))
 
 
-def derive_features(clean: DataFrame) -> DataFrame:
-    """Inputs known when the order is placed; label, outcome and date never enter."""
+def derive_features(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Inputs known when the order is placed; label, outcome and date never enter.
+
+    ``keep`` names further columns to carry along.
+    """
     value = F.col("order_value")
     qty = F.col("quantity").cast("double")
     # IEEE division: x / 0 is +/-infinity (later clipped to a bound), 0 / 0 is missing.
@@ -198,7 +201,7 @@ def derive_features(clean: DataFrame) -> DataFrame:
         "order_id", value.alias("order_value"), qty.alias("quantity"), "distance_km",
         per_item.alias("value_per_item"),
         weekday_monday0(F.col("order_date")).cast("double").alias("weekday"),
-        "channel", "region")
+        "channel", "region", *keep)
 
 
 def coerce_new_orders(new: DataFrame) -> DataFrame:

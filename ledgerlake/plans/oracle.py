@@ -6,8 +6,11 @@ the job's definition independently of its Spark code and serve as tests.
 
 from __future__ import annotations
 
+from ledgerlake.plans.exposure import CUSTOMER_RETURN_COUNTS_SQL
+from ledgerlake.plans.load_history import UNLOADED_LOG_STRETCHES_SQL
 from ledgerlake.plans.restatement import MONTH_CLOSE_RESTATEMENT_SQL
 from ledgerlake.plans.sales_quarantine import SALES_ROW_QUARANTINE_SQL
+from ledgerlake.plans.state_history import FIGURES_AT_QUERY_TIME_SQL
 
 # Java's Unicode white space, spelled out for engines whose \s is ASCII only.
 WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -546,6 +549,9 @@ FROM split, cuts GROUP BY split
 def oracle_queries() -> dict[str, str]:
     """Query name to SQL, for every job whose result plain SQL states exactly."""
     return {
+        "figures_at_query_time": FIGURES_AT_QUERY_TIME_SQL,
+        "unloaded_log_stretches": UNLOADED_LOG_STRETCHES_SQL,
+        "customer_return_counts": CUSTOMER_RETURN_COUNTS_SQL,
         "orphan_sales": ORPHAN_SALES_SQL,
         "sales_load": ACCEPTED_SALES_SQL,
         "sales_extract": EXTRACT_SQL,
