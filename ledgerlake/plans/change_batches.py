@@ -79,11 +79,18 @@ class ChangeBatchLog:
         if log is not None:
             appended = appended.join(log.select("batch_name").distinct(), "batch_name", "left_anti")
         outcome = F.when(F.col("broken") != "", "failed").when(F.col("taken"), "appended").otherwise("repeated")
+        # A run that stopped before it recorded its deliveries has stored their rows already.
+        refused = stored_table(self.spark, self.refused)
+        done = {kind: None if rows is None else rows.select(*DELIVERY).distinct()
+                for kind, rows in (("failed", refused), ("appended", log))}
+        if log is not None:
+            appended = appended.select(*DELIVERY).unionByName(done["appended"])
         record = judged.join(appended.withColumn("taken", F.lit(True)), DELIVERY, "left") \
             .select(*DELIVERY, outcome.alias("outcome"), "broken").checkpoint()
 
         def rows_of(kind: str) -> DataFrame:
-            return changes.join(record.where(F.col("outcome") == kind), DELIVERY)
+            rows = changes.join(record.where(F.col("outcome") == kind), DELIVERY)
+            return rows if done[kind] is None else rows.join(done[kind], DELIVERY, "left_anti")
 
         rows_of("failed").select(*BATCH_COLUMNS, "reasons", "broken").write.mode("append").parquet(self.refused)
         rows_of("appended").select(*BATCH_COLUMNS).write.mode("append").parquet(self.log)

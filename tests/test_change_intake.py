@@ -75,3 +75,18 @@ def test_each_batch_is_appended_once(spark, workdir, monkeypatch):
                       ("c", 1): ("failed", "missing_value;"), ("A", 1): ("appended", "")}
     assert ChangeBatchLog(spark, workdir).load(batches).count() == 3
     assert spark.read.parquet(log.refused).where(F.col("batch_name") == "b").count() == 3
+
+
+def test_a_load_that_stopped_before_its_record_is_completed(spark, workdir):
+    apply_session_defaults(spark)
+    types = "arrival_id long, batch_name string, attempt long, " + ", ".join(f"{c} string" for c in BATCH_COLUMNS[3:])
+    batches = spark.createDataFrame([change(1, "a", 1, "1", "10"), change(2, "b", 1, "2", "11", "x")], types)
+    stopped = ChangeBatchLog(spark, workdir)
+    stopped.load(batches)
+    # The same stored rows, but no deliveries on record.
+    resumed = ChangeBatchLog(spark, workdir)
+    resumed.deliveries = f"{workdir}/deliveries-again"
+    assert resumed.load(batches).count() == 1
+    assert spark.read.parquet(resumed.refused).count() == 1
+    assert {tuple(r) for r in spark.read.parquet(resumed.deliveries).select("batch_name", "outcome").collect()} \
+        == {("a", "appended"), ("b", "failed")}
