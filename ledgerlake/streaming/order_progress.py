@@ -3,7 +3,8 @@
 Spark's state store holds, per order, the newest image and the earliest times seen
 so far. A micro-batch reads and writes the state of the orders it mentions and no
 others, and its changed rows are appended to the progress table, so the cost of a
-batch follows its own size and not that of the history. There is no watermark: an
+batch follows its own size and not that of the history. Every batch also visits each
+partition of the state, so small files are taken in together. There is no watermark: an
 event may be late by any amount, and since all figures are minima, maxima and
 counts, the order of arrival does not matter.
 
@@ -55,9 +56,11 @@ class OrderProgress:
         self.spark = spark
         self.changes, self.set_aside, self.checkpoints = (f"{root}/{part}" for part in ("changes", "set_aside", "checkpoints"))
 
-    def update(self, source: str, files_per_batch: int = 1) -> DataFrame:
+    def update(self, source: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
         """Take in all files of ``source`` not read before and return the table.
 
+        A micro-batch takes files of ``bytes_per_batch`` together, at least one.
+
         An event that breaks a rule is set aside alone, with the rules it broke.
         Any error stops the stream and is raised; the next call goes on from the
         last finished micro-batch.
@@ -67,7 +70,7 @@ class OrderProgress:
             changed.write.mode("append").parquet(f"{self.changes}/batch={batch}")
 
         stream = functools.partial(self.spark.readStream.schema(EVENT_SCHEMA)
-                                   .option("maxFilesPerTrigger", files_per_batch).parquet, source)
+                                   .option("maxBytesPerTrigger", bytes_per_batch).parquet, source)
         started = [
             order_progress(stream()).writeStream.outputMode("update").foreachBatch(append)
             .option("checkpointLocation", f"{self.checkpoints}/progress").trigger(availableNow=True).start(),

@@ -77,3 +77,11 @@ def test_progress_ignores_batches_and_restarts(spark, workdir):
     assert sum(r[1] for r in got) == 29 and got[0][2].microsecond == 7 and got[0][2].hour == 3
     aside = spark.read.parquet(progress.set_aside).collect()
     assert [(r.event_seq, r.reasons) for r in aside] == [(15, "status_outside_domain;")]
+
+
+def test_small_files_are_taken_in_together(spark, workdir):
+    landing, progress = os.path.join(workdir, "landing"), OrderProgress(spark, f"{workdir}/progress")
+    for first in (1, 11, 21):
+        _land(_events(spark, first, first + 9), landing)
+    assert progress.update(landing).agg(F.sum("events")).first()[0] == 30
+    assert [name for name in os.listdir(progress.changes) if name.startswith("batch=")] == ["batch=0"]
