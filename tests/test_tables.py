@@ -63,3 +63,13 @@ def test_fitted_parameters_report(spark, sf01):
     rows = delivery_job.fitted_parameters_job(spark, sf01).collect()
     kinds = {(r.feature, r.parameter) for r in rows}
     assert ("order_value", "lower") in kinds and ("channel", "category:web") in kinds
+
+
+def test_sorted_digests_are_hashed_in_the_tasks(spark, monkeypatch):
+    from ledgerlake.operators.fingerprint import sorted_digest_fingerprint
+    df = spark.range(25_000).repartition(3)
+    digests = sorted(hashlib.sha256(b'{"id":%d}' % i).hexdigest() for i in range(25_000))
+    for name in ("collect", "toLocalIterator", "toPandas", "toArrow"):
+        monkeypatch.delattr(type(df), name)
+    assert sorted_digest_fingerprint(df) == (25_000, hashlib.sha256("".join(d + "\n" for d in digests).encode()).hexdigest())
+    assert sorted_digest_fingerprint(df.where("id < 0")) == (0, hashlib.sha256().hexdigest())
