@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import iso_date, month_key
+from ledgerlake.operators.compare import union_batches
 from ledgerlake.plans.governance import EXAMPLE_KEYS, minimize
 from ledgerlake.session import table_job, with_known_size
 from ledgerlake.sources.tables import read_table
@@ -42,14 +43,15 @@ def reidentification_exposure(orders: DataFrame, columns: tuple[str, ...] = KNOW
     formed. Orders without a customer are left out.
     """
     subsets = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
-    # A grouping's number has a bit for every column it leaves out, the last column lowest.
-    numbered = [(sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in s), ",".join(s))
-                for s in subsets]
-    names = orders.sparkSession.createDataFrame(numbered, "subset long, column_set string")
+    names = orders.sparkSession.createDataFrame([(i, ",".join(s)) for i, s in enumerate(subsets)],
+                                                "subset int, column_set string")
     own = orders.where(F.col(customer).isNotNull()).groupBy(*columns).agg(
         F.min(customer).alias("first"), F.max(customer).alias("last"), F.count(F.lit(1)).alias("n"))
-    groups = own.cube(*columns).agg(F.grouping_id().alias("subset"), F.min("first").alias("first"),
-                                    F.max("last").alias("last"), F.sum("n").alias("n"))
+    # One grouping per combination over the same shuffled orders: a cube would have
+    # every task remember the groups of all combinations at once.
+    groups = union_batches([own.groupBy(*s).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+        .select(F.lit(i).alias("subset"), "first", "last", "n") for i, s in enumerate(subsets)])
     single = F.when(F.col("first") == F.col("last"), F.col("first"))
     owners = groups.groupBy("subset", single.alias("owner")).agg(
         F.count(F.lit(1)).alias("groups"), F.sum("n").alias("orders"))

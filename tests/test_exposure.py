@@ -29,6 +29,11 @@ def test_exposure_equals_grouping_by_hand(spark):
                 len(groups), len(exposed), sum(map(len, exposed)), len({g[0] for g in exposed}))
 
 
+def test_exposure_groups_one_combination_at_a_time(spark):
+    plan = exposure.reidentification_exposure(spark.createDataFrame([], TYPES))._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Expand" not in plan
+
+
 def test_exposure_without_orders(spark):
     found = exposure.reidentification_exposure(spark.createDataFrame([], TYPES)).collect()
     assert len(found) == 15 and all(tuple(r)[1:] == (0, 0, 0, 0) for r in found)
