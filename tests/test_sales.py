@@ -158,3 +158,10 @@ def test_union_and_table_difference_keep_repeats(spark):
     assert both.count() == 3
     left_only, right_only = table_difference(both, a)
     assert left_only.count() == 1 and right_only.count() == 0
+
+
+def test_rows_are_sorted_only_after_the_shuffle(spark, feed, catalog):
+    later = feed.withColumn("source_file", F.lit("feed_b.csv")).withColumn("quantity", F.lit(40).cast("bigint"))
+    stored = sales.accepted_sales(feed.unionByName(later), catalog)
+    assert "WindowGroupLimit" not in stored._jdf.queryExecution().toString()
+    assert sorted(stored.collect()) == sorted(feed.collect())
