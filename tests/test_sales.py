@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +166,12 @@ def test_rows_are_sorted_only_after_the_shuffle(spark, feed, catalog):
     stored = sales.accepted_sales(feed.unionByName(later), catalog)
     assert "WindowGroupLimit" not in stored._jdf.queryExecution().toString()
     assert sorted(stored.collect()) == sorted(feed.collect())
+
+
+def test_sales_are_dealt_out_before_they_are_grouped_by_id(feed, catalog):
+    altered = feed.where("sale_id = 3").withColumn("quantity", F.lit(9).cast("bigint"))
+    rejections = sales.rejected_files(feed.unionByName(feed).unionByName(altered), catalog)
+    assert [tuple(r) for r in rejections.collect()] == [("feed_a.csv", "repeated_sale_id", 3)]
+    # Grouped on the input side, a task would remember every sale id of its split.
+    plan = rejections._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(source_file#\d+, sale_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
