@@ -175,3 +175,18 @@ def test_sales_are_dealt_out_before_they_are_grouped_by_id(feed, catalog):
     # Grouped on the input side, a task would remember every sale id of its split.
     plan = rejections._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"Exchange hashpartitioning\(source_file#\d+, sale_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_more_sales_are_grouped_in_more_partitions(spark, feed, catalog, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 1)
+    rejections = sales.rejected_files(feed, catalog)
+    # Twelve sales, one a task: more partitions than the session's shuffles have.
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 12
+    plan = rejections._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(source_file#\d+, sale_id#\d+L, 12\)", plan)
+    assert rejections.count() == 0
+
+
+def test_partitions_follow_the_number_of_sales():
+    assert [sales.partitions_for(n) for n in (0, 12, 2_000_001, 35_000_000, 210_000_000, 4_000_000_000)] == \
+        [8, 8, 9, 140, 200, 2000]
