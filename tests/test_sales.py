@@ -187,6 +187,15 @@ def test_more_sales_are_grouped_in_more_partitions(spark, feed, catalog, monkeyp
     assert rejections.count() == 0
 
 
+def test_more_sales_are_sorted_in_more_partitions(feed, catalog, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 1)
+    later = feed.withColumn("source_file", F.lit("feed_b.csv"))
+    stored = sales.accepted_sales(feed.unionByName(later), catalog)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(sale_id#\d+L, (\d+)\)", plan) == ["24"]
+    assert sorted(stored.collect()) == sorted(feed.collect())
+
+
 def test_partitions_follow_the_number_of_sales():
     assert [sales.partitions_for(n) for n in (0, 12, 2_000_001, 35_000_000, 210_000_000, 4_000_000_000)] == \
         [8, 8, 9, 140, 200, 2000]
