@@ -1,5 +1,6 @@
 import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,6 +197,22 @@ def test_more_sales_are_sorted_in_more_partitions(feed, catalog, monkeypatch):
     assert sorted(stored.collect()) == sorted(feed.collect())
 
 
+def test_a_longer_extract_is_sorted_in_more_ranges(spark, feed, catalog, workdir, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 1)
+    extract = sales.sales_extract(feed, catalog, "2026-01-01", "2026-03-31")
+    gen = sales.write_extract(spark, extract, workdir, {})
+    parts = sorted(Path(f"{gen}/extract").glob("part-*.csv"))
+    assert len(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = [int(line.split(",")[0]) for part in parts for line in part.read_text().splitlines()[1:]]
+    assert ids == [1, 2, 3, 5, 6, 7, 9, 10, 11, 12]
+    assert sales.read_checked_extract(spark, gen).count() == 10
+
+
 def test_partitions_follow_the_number_of_sales():
     assert [sales.partitions_for(n) for n in (0, 12, 2_000_001, 35_000_000, 210_000_000, 4_000_000_000)] == \
         [8, 8, 9, 140, 200, 2000]
+
+
+def test_an_extract_without_sales_keeps_its_columns(spark, feed, catalog, workdir):
+    none = sales.sales_extract(feed, catalog, "2027-01-01", "2027-01-31")
+    assert sales.read_checked_extract(spark, sales.write_extract(spark, none, workdir, {})).count() == 0
