@@ -208,6 +208,19 @@ def test_a_longer_extract_is_sorted_in_more_ranges(spark, feed, catalog, workdir
     assert sales.read_checked_extract(spark, gen).count() == 10
 
 
+def test_sales_are_not_sorted_to_meet_a_large_catalog(spark, feed, catalog, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 3)  # the catalog has four products
+    extract = sales.sales_extract(feed, catalog, "2026-01-01", "2026-03-31")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = extract._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.sale_id for r in extract.collect()) == [1, 2, 3, 5, 6, 7, 9, 10, 11, 12]
+
+
 def test_partitions_follow_the_number_of_sales():
     assert [sales.partitions_for(n) for n in (0, 12, 2_000_001, 35_000_000, 210_000_000, 4_000_000_000)] == \
         [8, 8, 9, 140, 200, 2000]
